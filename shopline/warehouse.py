@@ -40,7 +40,7 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace(layer)}`")
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.namespace(layer))
+        return self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}")
 
     # reads -------------------------------------------------------------
     def table(self, layer: str, name: str) -> DataFrame:
