@@ -153,3 +153,24 @@ def run_pipeline(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def load_impact_row(warehouse: Warehouse, raw: Mapping[str, DataFrame], phase: str) -> DataFrame:
+    """Order counts and completed revenue of the stored marts, tagged with a phase.
+
+    One row: raw_orders, staged_orders, completed_orders, revenue and
+    average_order_value, each from a single aggregate.
+    """
+    m = stored_models(warehouse, raw)
+    raw_orders = raw["orders_raw"].agg(F.count(F.lit(1)).alias("raw_orders"))
+    staged = m.stg_orders.agg(F.count(F.lit(1)).alias("staged_orders"))
+    overall = m.average_order_value
+    tagged = [
+        df.withColumn("phase", F.lit(phase)) for df in (raw_orders, staged, overall)
+    ]
+    return (
+        tagged[0]
+        .join(tagged[1], "phase")
+        .join(tagged[2], "phase")
+        .select("phase", "raw_orders", "staged_orders", "completed_orders", "revenue", "average_order_value")
+    )
