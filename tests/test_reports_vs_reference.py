@@ -1,0 +1,42 @@
+"""Each report that has a DuckDB reference statement returns the same rows."""
+
+from collections import Counter
+
+import duckdb
+import pytest
+
+from shopline.plans import pipeline, reports
+from shopline.plans.reference import reference_names, reference_sql
+
+TABLES = ("customers_raw", "products_raw", "orders_raw", "order_items_raw", "events_raw", "query_log", "warehouse_metering", "task_runs")
+WRITERS = {"dim_customers", "dim_products", "fact_order_items", "fact_orders"}
+ORDERED = {"first_revenue_days", "top_products", "earliest_events", "order_quality_issues", "customer_quality_issues",
+           "quality_summary", "raw_row_counts", "staging_row_counts", "query_history", "compute_usage", "task_run_history"}
+
+
+def _normalise(rows):
+    return [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows]
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
+@pytest.fixture(scope="module")
+def duck(folder):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", reference_names())
+def test_report_matches_reference(spark, duck, folder, name):
+    module = pipeline if name in WRITERS else reports
+    got = _normalise(getattr(module, name)(spark, folder).collect())
+    expected = _normalise(duck.execute(reference_sql(name)).fetchall())
+    if name in ORDERED:
+        assert got == expected
+    else:
+        assert Counter(got) == Counter(expected)
