@@ -71,6 +71,14 @@ def pending_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def audit_run_log(spark: SparkSession, job: OrderAuditJob) -> DataFrame:
-    """The job's run log, newest first."""
-    return job.run_log().orderBy(F.desc("scheduled_time"))
+def order_audit_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcome of each run of the audit job: one run that consumes the feed, then an idle run.
+
+    The second run finds nothing pending, makes no micro-batch and is logged
+    as skipped; the log is the job's own record, oldest run first.
+    """
+    wh = _warehouse_with_raw_orders(spark, source_dir)
+    job = audit_job_for(wh)
+    job.run_once()
+    job.run_once()
+    return job.run_log().orderBy(F.asc("completed_time"))
