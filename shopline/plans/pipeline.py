@@ -117,17 +117,16 @@ def snapshot_marts_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_pipeline(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> DataFrame:
     """Staging, marts and reports from the raw tables: layer, table_name and row_count per table.
 
-    Staging models are registered as views; marts are written all or nothing;
-    each report is written as a table of the reports layer from the stored
-    marts, so a rerun over the same raw tables replaces every table with the
-    same rows.
+    Staging models are computed once (checkpointed to the shared folder) and
+    registered as views; marts are written all or nothing from them; each
+    report is written as a table of the reports layer from the stored marts,
+    so a rerun over the same raw tables replaces every table with the same rows.
     """
-    m = RetailModels(raw)
+    m = RetailModels(raw, reuse=True).prepare("stg_customers", "stg_products", "stg_orders", "stg_order_items")
     staged = {**m.staging_models(), "stg_events": m.stg_events, "stg_event_items": m.stg_event_items}
     warehouse.ensure_namespaces()
     staging.publish_views(warehouse.spark, staged, namespaces=())
-    build_marts(warehouse, m)
-    stored = stored_models(warehouse, raw)
+    stored = m.with_stored_marts(build_marts(warehouse, m))
     reports = {
         "revenue_by_day": stored.revenue_by_day,
         "product_revenue": stored.product_revenue,

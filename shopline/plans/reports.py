@@ -22,10 +22,15 @@ REPORT_TIME = "2026-04-08 16:00:00"
 AUDIT_TASK = "AUDIT_INCOMING_ORDERS"
 
 
-def models(spark: SparkSession, source_dir: str) -> RetailModels:
-    """The model graph over the raw tables in ``source_dir``."""
+def models(spark: SparkSession, source_dir: str, reuse: bool = False) -> RetailModels:
+    """The model graph over the raw tables in ``source_dir``.
+
+    ``reuse`` checkpoints each staging model and fact on first use; reports
+    that read a model several times ask for it.
+    """
     raw = RawTables(spark, source_dir)
-    return RetailModels({name: raw[name] for name in ("customers_raw", "products_raw", "orders_raw", "order_items_raw", "events_raw")})
+    names = ("customers_raw", "products_raw", "orders_raw", "order_items_raw", "events_raw")
+    return RetailModels({name: raw[name] for name in names}, reuse=reuse)
 
 
 # staging --------------------------------------------------------------------
@@ -111,7 +116,7 @@ def first_revenue_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = models(spark, source_dir)
+    m = models(spark, source_dir, reuse=True).prepare("stg_customers", "stg_orders", "stg_order_items", "fact_orders")
     return kpis.kpi_reconciliation(m.revenue_by_day, m.customer_segment_kpis, m.average_order_value)
 
 
@@ -171,8 +176,11 @@ def dq_invalid_email(spark: SparkSession, source_dir: str) -> DataFrame:
     return _rule(spark, source_dir, "INVALID_EMAIL")
 
 
+QUALITY_MODELS = ("stg_customers", "stg_products", "stg_orders", "stg_order_items", "fact_orders")
+
+
 def order_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).order_quality_issues()
+    return models(spark, source_dir, reuse=True).prepare(*QUALITY_MODELS).order_quality_issues()
 
 
 def customer_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,11 +188,11 @@ def customer_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir).quality_summary()
+    return models(spark, source_dir, reuse=True).prepare(*QUALITY_MODELS).quality_summary()
 
 
 def quality_issue_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = models(spark, source_dir)
+    m = models(spark, source_dir, reuse=True).prepare(*QUALITY_MODELS)
     return quality.quality_issue_lineage(
         m.order_quality_issues(sort=False), m.raw["orders_raw"], clean_text("order_id")
     )

@@ -169,8 +169,7 @@ class OrderAuditJob:
         self.checkpoint_dir = f"{work_dir}/checkpoint"
         self.audit_dir = f"{work_dir}/audit"
         self.run_log_dir = f"{work_dir}/run_log"
-        self._rows = 0
-        self._batches = 0
+        self._batch_ids: list[int] = []
 
     def _source(self) -> DataFrame:
         schema = raw_schema("orders_raw")
@@ -186,12 +185,12 @@ class OrderAuditJob:
             .partitionBy("batch_id")
             .parquet(self.audit_dir)
         )
-        self._batches += 1
+        self._batch_ids.append(batch_id)
 
     def run_once(self) -> RunResult:
         """Process every pending row once, then stop; log the run's outcome."""
         scheduled = dt.datetime.now().replace(microsecond=0)
-        self._batches = 0
+        self._batch_ids = []
         state, error = "SUCCEEDED", None
         try:
             query = (
@@ -202,19 +201,22 @@ class OrderAuditJob:
                 .start()
             )
             query.awaitTermination()
-            if self._batches == 0:
+            if not self._batch_ids:
                 state = "SKIPPED"
         except Exception as exc:
             state, error = "FAILED", str(exc)[:1000]
         finished = dt.datetime.now()
-        rows = self.audit().count() if self._batches else 0
+        rows = 0
+        if self._batch_ids:
+            # Only this run's batch partitions are counted, however long the audit grows.
+            rows = self.audit().where(F.col("batch_id").isin(self._batch_ids)).count()
         self._log(scheduled, finished, state, rows, error)
         if state == "FAILED":
             raise RuntimeError(f"order audit run failed: {error}")
-        return RunResult(state, self._batches, rows)
+        return RunResult(state, len(self._batch_ids), rows)
 
     def _log(self, scheduled, finished, state, rows, error) -> None:
-        record = [(uuid.uuid4().hex, self.task_name, state, scheduled, scheduled, finished, self._batches, rows, error)]
+        record = [(uuid.uuid4().hex, self.task_name, state, scheduled, scheduled, finished, len(self._batch_ids), rows, error)]
         self.spark.createDataFrame(record, RUN_LOG_SCHEMA).write.mode("append").parquet(self.run_log_dir)
 
     def audit(self) -> DataFrame | None:

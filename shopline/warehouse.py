@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,8 +80,19 @@ class Warehouse:
         return self.table(layer, name)
 
     def replace_all(self, frames: Mapping[tuple[str, str], DataFrame]) -> dict[tuple[str, str], DataFrame]:
-        """Rebuild several tables all or nothing: every version is written before any is published."""
-        written = {key: self.write_aside(df, *key) for key, df in frames.items()}
+        """Rebuild several tables all or nothing: every version is written before any is published.
+
+        The writes are independent Spark jobs submitted side by side; if any
+        fails, none of the tables is moved and the error is raised.
+        """
+        keys = list(frames)
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(keys)))) as pool:
+            futures = {key: pool.submit(self.write_aside, frames[key], *key) for key in keys}
+            wait(futures.values())
+        errors = [f.exception() for f in futures.values() if f.exception() is not None]
+        if errors:
+            raise errors[0]
+        written = {key: futures[key].result() for key in keys}
         for (layer, name), path in written.items():
             self.publish(layer, name, path)
         return {key: self.table(*key) for key in frames}
