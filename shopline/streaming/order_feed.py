@@ -125,9 +125,10 @@ def audit_rows(new_orders: DataFrame, stg_order_items: DataFrame, processed_at:
         "customer_id",
         safe_date(clean_text("order_date")).alias("order_date"),
         F.lower(F.trim(F.col("status"))).alias("status"),
-        net_amount(F.col("gross_order_amount"), order_discount(F.col("discount_amount"))).cast("decimal(12,2)").alias(
-            "net_order_amount"
-        ),
+        # An amount beyond decimal(12,2) becomes NULL rather than failing the stream.
+        net_amount(F.col("gross_order_amount"), order_discount(F.col("discount_amount")))
+        .try_cast("decimal(12,2)")
+        .alias("net_order_amount"),
         F.col("stream_action"),
         F.col("stream_is_update"),
         "loaded_at",
@@ -178,13 +179,18 @@ class OrderAuditJob:
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now().replace(microsecond=0)
-        rows = audit_rows(batch, self.order_items(), _ts(now)).withColumn("batch_id", F.lit(batch_id))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.audit_dir)
-        )
+        # The batch is read twice (its rows and its order ids); keep it rather than rescan the files.
+        batch = batch.persist()
+        try:
+            rows = audit_rows(batch, self.order_items(), _ts(now)).withColumn("batch_id", F.lit(batch_id))
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(self.audit_dir)
+            )
+        finally:
+            batch.unpersist()
         self._batch_ids.append(batch_id)
 
     def run_once(self) -> RunResult:
