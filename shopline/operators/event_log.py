@@ -118,8 +118,9 @@ def query_log_from_events(events: DataFrame) -> DataFrame:
             F.coalesce(F.sum("records_written"), F.lit(0)).alias("rows_produced"),
         )
     )
+    # Full join: an execution that failed while it was being planned may log only its end.
     joined = (
-        starts.join(ends, ["log", "executionId"], "left")
+        starts.join(ends, ["log", "executionId"], "full")
         .join(per_execution, ["log", "executionId"], "left")
         .join(apps, "log", "left")
     )
