@@ -117,32 +117,44 @@ def first_revenue_days(daily: DataFrame, n: int = 10) -> DataFrame:
     return daily.orderBy(F.asc_nulls_last("order_date")).limit(n)
 
 
-def kpi_reconciliation(daily: DataFrame, segments: DataFrame, overall: DataFrame) -> DataFrame:
+def kpi_reconciliation(fact_orders: DataFrame) -> DataFrame:
     """Completed orders and revenue as each report sees them, checked against the overall KPI.
 
-    Each report is reduced to one row by an aggregate; the running total's
-    last value is picked with ``max_by`` over the date order (NULL date last),
-    so no report is sorted or collected. ``agrees`` is NULL when a total is NULL.
+    The daily, segment and overall aggregates come from one grouping-sets
+    aggregation over a single scan of the order fact (Spark expands each row
+    into the three groupings), and the daily rows feed the running total, so
+    the fact is read once however many reports are reconciled. ``agrees`` is
+    NULL when a total is NULL.
     """
-    running = running_revenue_with_counts(daily)
+    seg = F.coalesce(F.col("customer_segment"), F.lit("Unknown")).alias("segment")
+    base = revenue_orders(fact_orders).select("order_date", seg, "net_order_amount")
+    grouped = base.groupingSets([["order_date"], ["segment"], []], "order_date", "segment").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("net_order_amount").alias("revenue"),
+        F.grouping_id().alias("level"),
+    )
+    # level 1: per day, level 2: per segment, level 3: overall.
+    days_in_order = Window.partitionBy("level").orderBy(F.asc_nulls_last("order_date")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    with_running = grouped.withColumn("running", F.sum("revenue").over(days_in_order))
     last_first = F.struct(F.col("order_date").isNull(), F.col("order_date"))
-    totals = [
-        overall.select(F.lit("average_order_value").alias("source"), F.col("completed_orders").alias("order_count"), "revenue"),
-        segments.agg(F.sum("orders").alias("order_count"), F.sum("revenue").alias("revenue")).select(
-            F.lit("customer_segment_kpis").alias("source"), "order_count", "revenue"
-        ),
-        daily.agg(F.sum("order_count").alias("order_count"), F.sum("revenue").alias("revenue")).select(
-            F.lit("revenue_by_day").alias("source"), "order_count", "revenue"
-        ),
-        running.agg(
-            F.sum("order_count").alias("order_count"),
-            F.max_by("running_revenue", last_first).alias("revenue"),
-        ).select(F.lit("running_revenue").alias("source"), "order_count", "revenue"),
-    ]
-    stacked = totals[0]
-    for t in totals[1:]:
-        stacked = stacked.unionByName(t)
-    stacked = stacked.select("source", F.col("order_count").cast("bigint").alias("order_count"), F.col("revenue").cast(AMOUNT).alias("revenue"))
+    per_level = with_running.groupBy("level").agg(
+        F.sum("order_count").alias("order_count"),
+        F.sum("revenue").alias("revenue"),
+        F.max_by("running", last_first).alias("last_running"),
+    )
+    sources = F.when(F.col("level") == 1, F.array(F.lit("revenue_by_day"), F.lit("running_revenue"))).when(
+        F.col("level") == 2, F.array(F.lit("customer_segment_kpis"))
+    ).otherwise(F.array(F.lit("average_order_value")))
+    stacked = per_level.select(F.explode(sources).alias("source"), "order_count", "revenue", "last_running").select(
+        "source",
+        F.col("order_count").cast("bigint").alias("order_count"),
+        F.when(F.col("source") == "running_revenue", F.col("last_running"))
+        .otherwise(F.col("revenue"))
+        .cast(AMOUNT)
+        .alias("revenue"),
+    )
     everything = Window.partitionBy()
     is_ref = F.col("source") == "average_order_value"
     ref_count = F.max(F.when(is_ref, F.col("order_count"))).over(everything)
@@ -152,14 +164,3 @@ def kpi_reconciliation(daily: DataFrame, segments: DataFrame, overall: DataFrame
         (F.col("order_count") == ref_count) & (F.col("revenue") == ref_revenue),
     )
     return stacked.select("source", "order_count", "revenue", agrees.alias("agrees")).orderBy("source")
-
-
-def running_revenue_with_counts(daily: DataFrame) -> DataFrame:
-    """Running revenue that also carries each day's order count."""
-    window = Window.orderBy(F.asc_nulls_last("order_date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.select(
-        "order_date",
-        "order_count",
-        "revenue",
-        F.sum("revenue").over(window).cast(AMOUNT).alias("running_revenue"),
-    )

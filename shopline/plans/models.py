@@ -8,7 +8,7 @@ not need all the way down to the raw scans.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -44,18 +44,19 @@ class _ModelInputs(Mapping):
 class RetailModels:
     """All derived models of one set of raw tables (or of stored marts, when given).
 
-    With ``reuse``, each staging model and fact is computed once and written
-    to the shared work folder the first time it is used, so a report that
-    reads it several times (the quality rules read the staged orders and lines
-    five times) does not repeat the dedup shuffle; the written table also cuts
-    the lineage that a recomputation after a lost executor would replay.
+    ``reuse`` names the staging models and facts a report reads several times
+    (``True`` for all of them). Each is computed once and written to the
+    shared work folder the first time it is used, so the report does not
+    repeat its dedup shuffle (the quality rules read the staged orders three
+    times and the staged lines four); the written table also cuts the lineage
+    that a recomputation after a lost executor would replay.
     """
 
     def __init__(
         self,
         raw: Mapping[str, DataFrame],
         stored_marts: Mapping[str, DataFrame] | None = None,
-        reuse: bool = False,
+        reuse: bool | Collection[str] = False,
     ):
         self.raw = raw
         self.stored = dict(stored_marts or {})
@@ -74,13 +75,11 @@ class RetailModels:
     def prepare(self, *names: str) -> RetailModels:
         """Build the named models now, independent ones as concurrent Spark jobs.
 
-        Only useful with ``reuse``: the four staging models do not depend on
-        each other, so their dedup jobs run side by side instead of one after
-        another; facts are built after the staging models they read.
+        Only the models named in ``reuse`` are built: the staging models do not
+        depend on each other, so their dedup jobs run side by side instead of
+        one after another; facts are built after the staging models they read.
         """
-        if not self.reuse:
-            return self
-        staged = [n for n in names if n in STAGING_NAMES and n not in self.__dict__]
+        staged = [n for n in names if n in STAGING_NAMES and n not in self.__dict__ and self._reused(n)]
         if self._folder is None and staged:
             self._folder = new_work_folder(self.raw["orders_raw"].sparkSession, "models")
         if staged:
@@ -88,17 +87,20 @@ class RetailModels:
                 for name, df in zip(staged, pool.map(lambda n: getattr(self, n), staged)):
                     self.__dict__[name] = df
         for name in names:
-            if name not in STAGING_NAMES:
+            if name not in STAGING_NAMES and self._reused(name):
                 getattr(self, name)
         return self
 
+    def _reused(self, name: str) -> bool:
+        return self.reuse is True or (not isinstance(self.reuse, bool) and name in self.reuse)
+
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
         """With ``reuse``, write the model once as Parquet under the shared folder and read it back.
 
         One job computes and stores it; every later reader scans the stored
         columns it needs, with pushdown, and never replays the dedup.
         """
-        if not self.reuse:
+        if not self._reused(name):
             return df
         spark = df.sparkSession
         if self._folder is None:

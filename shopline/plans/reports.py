@@ -22,11 +22,11 @@ REPORT_TIME = "2026-04-08 16:00:00"
 AUDIT_TASK = "AUDIT_INCOMING_ORDERS"
 
 
-def models(spark: SparkSession, source_dir: str, reuse: bool = False) -> RetailModels:
+def models(spark: SparkSession, source_dir: str, reuse: tuple[str, ...] = ()) -> RetailModels:
     """The model graph over the raw tables in ``source_dir``.
 
-    ``reuse`` checkpoints each staging model and fact on first use; reports
-    that read a model several times ask for it.
+    ``reuse`` names the models a report reads several times; each is stored
+    once on first use instead of being recomputed per reader.
     """
     raw = RawTables(spark, source_dir)
     names = ("customers_raw", "products_raw", "orders_raw", "order_items_raw", "events_raw")
@@ -116,8 +116,7 @@ def first_revenue_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = models(spark, source_dir, reuse=True).prepare("stg_customers", "stg_orders", "stg_order_items", "fact_orders")
-    return kpis.kpi_reconciliation(m.revenue_by_day, m.customer_segment_kpis, m.average_order_value)
+    return kpis.kpi_reconciliation(models(spark, source_dir).fact_orders)
 
 
 # events ---------------------------------------------------------------------
@@ -176,11 +175,14 @@ def dq_invalid_email(spark: SparkSession, source_dir: str) -> DataFrame:
     return _rule(spark, source_dir, "INVALID_EMAIL")
 
 
-QUALITY_MODELS = ("stg_customers", "stg_products", "stg_orders", "stg_order_items", "fact_orders")
+# Models the quality rules read more than once: the staged orders (three rules
+# and the order fact), the staged lines (three rules and the fact) and the
+# staged customers (the dimension and the fact's segment).
+QUALITY_MODELS = ("stg_customers", "stg_orders", "stg_order_items")
 
 
 def order_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir, reuse=True).prepare(*QUALITY_MODELS).order_quality_issues()
+    return models(spark, source_dir, reuse=QUALITY_MODELS).prepare(*QUALITY_MODELS).order_quality_issues()
 
 
 def customer_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,11 +190,11 @@ def customer_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models(spark, source_dir, reuse=True).prepare(*QUALITY_MODELS).quality_summary()
+    return models(spark, source_dir, reuse=QUALITY_MODELS).prepare(*QUALITY_MODELS).quality_summary()
 
 
 def quality_issue_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = models(spark, source_dir, reuse=True).prepare(*QUALITY_MODELS)
+    m = models(spark, source_dir, reuse=QUALITY_MODELS).prepare(*QUALITY_MODELS)
     return quality.quality_issue_lineage(
         m.order_quality_issues(sort=False), m.raw["orders_raw"], clean_text("order_id")
     )
