@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,10 +44,23 @@ def query_history(
         & (F.col("end_time") >= start)
         & (F.col("end_time") <= now_ts)
     )
-    cols = [c for c in finished.columns if c != "query_id"]
-    one_per_query = finished.groupBy("query_id").agg(
-        F.max(F.struct("end_time", *[c for c in cols if c != "end_time"])).alias("q")
-    ).select("query_id", "q.*")
+    reported = [
+        "start_time",
+        "query_type",
+        "execution_status",
+        "warehouse_name",
+        "total_elapsed_time",
+        "bytes_scanned",
+        "rows_produced",
+        "query_text",
+    ]
+    # Only the reported columns are read; repeats of a query keep its latest finished row.
+    latest = Window.partitionBy("query_id").orderBy(F.desc("end_time"), *[F.asc_nulls_first(c) for c in reported])
+    one_per_query = (
+        finished.select("query_id", "end_time", *reported)
+        .withColumn("_row", F.row_number().over(latest))
+        .where(F.col("_row") == 1)
+    )
     return (
         one_per_query.orderBy(F.desc_nulls_last("start_time"), F.asc_nulls_last("query_id"))
         .limit(n)
