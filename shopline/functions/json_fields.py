@@ -1,16 +1,18 @@
 """Field access into JSON documents held as text.
 
-A document is parsed once per row with ``from_json`` into a struct of string
-fields: keys match exactly and case-sensitively, a missing key or JSON null
-gives NULL, a string comes back unchanged and any other value (number, object,
-array) comes back as its JSON text, ready for a second, narrower parse.
+Top-level fields are read with ``json_tuple``, a single streaming pass over the
+document per row that returns each field as text: keys match exactly and
+case-sensitively, a missing key or JSON null gives NULL, a string comes back
+unchanged and any other value (number, object, array) comes back as its JSON
+text, ready for a second, narrower parse. ``json_tuple`` is a generator, so it
+is applied through ``with_json_fields`` on a DataFrame.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,6 +30,15 @@ def json_fields(doc: Column | str, names: Sequence[str]) -> Column:
     return F.from_json(doc, _string_schema(names))
 
 
+def with_json_fields(df: DataFrame, doc: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns plus one text column per top-level field of the JSON object in ``doc``.
+
+    Text that is not a JSON object (an array, a scalar or garbage) gives NULL
+    for every field.
+    """
+    return df.select(*keep, F.json_tuple(F.col(doc), *names).alias(*names))
+
+
 def json_text(doc: Column | str, name: str) -> Column:
     """One top-level field of a JSON object as text."""
     return json_fields(doc, [name]).getField(name)

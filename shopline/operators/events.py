@@ -1,6 +1,6 @@
 """Clickstream models over raw JSON event documents.
 
-A payload is parsed once per row into a struct of text fields; the nested
+A payload is read once per row into its top-level fields as text; the nested
 context and the items array are parsed again only where present. Events are
 aggregated per customer before they meet the customer dimension, so the one
 customer who holds a large share of events is combined map-side and the join
@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopline.functions import AMOUNT, json_fields, parse_money, parse_quantity, safe_timestamp_ntz
-from shopline.functions.json_fields import json_array_elements
+from shopline.functions import AMOUNT, parse_money, parse_quantity, safe_timestamp_ntz
+from shopline.functions.json_fields import json_array_elements, with_json_fields
 from shopline.operators.kpis import completed
 
 EVENT_FIELDS = (
@@ -50,25 +50,42 @@ STG_EVENT_COLUMNS = (
 ITEM_FIELDS = ("product_id", "quantity", "unit_price")
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing JSON is the heavy per-row work here. A table held in a few large
+    files gives a few scan tasks, and everything before the first shuffle
+    would run on those cores alone; such a scan is redistributed round-robin
+    first. A table in many files (the normal case at scale) is left as it is,
+    so no extra shuffle is added there.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def stg_events(events_raw: DataFrame) -> DataFrame:
     """Eleven fields of each event document, two from the nested context; payload kept.
 
     Strings are taken as they are: no trimming, case folding or dedup.
     """
-    e = json_fields("event_payload", EVENT_FIELDS)
-    context = json_fields(e.getField("context"), ("utm_source", "campaign"))
-    return events_raw.select(
-        e.getField("event_id").alias("event_id"),
-        safe_timestamp_ntz(e.getField("event_timestamp")).alias("event_timestamp"),
-        e.getField("customer_id").alias("customer_id"),
-        e.getField("session_id").alias("session_id"),
-        e.getField("event_type").alias("event_type"),
-        e.getField("page").alias("page"),
-        e.getField("product_id").alias("product_id"),
-        e.getField("order_id").alias("order_id"),
-        e.getField("device").alias("device"),
-        context.getField("utm_source").alias("utm_source"),
-        context.getField("campaign").alias("campaign"),
+    lineage = ("event_payload", "loaded_at", "source_file")
+    fields = with_json_fields(spread_thin_scan(events_raw), "event_payload", EVENT_FIELDS, keep=lineage)
+    top = [f for f in EVENT_FIELDS if f not in ("context", "items")]
+    with_context = with_json_fields(fields, "context", ("utm_source", "campaign"), keep=(*top, *lineage))
+    return with_context.select(
+        "event_id",
+        safe_timestamp_ntz(F.col("event_timestamp")).alias("event_timestamp"),
+        "customer_id",
+        "session_id",
+        "event_type",
+        "page",
+        "product_id",
+        "order_id",
+        "device",
+        "utm_source",
+        "campaign",
         F.col("event_payload").alias("raw_event_payload"),
         "loaded_at",
         "source_file",
@@ -81,22 +98,26 @@ def stg_event_items(events_raw: DataFrame) -> DataFrame:
     Empty arrays, missing or null items and single objects give no row.
     Quantity and price may be numbers or numeric text; other values are NULL.
     """
-    e = json_fields("event_payload", ("event_id", "customer_id", "event_type", "items"))
-    parsed = events_raw.select(e.alias("e")).select(
-        "e.event_id", "e.customer_id", "e.event_type", json_array_elements(F.col("e.items")).alias("elements")
+    fields = with_json_fields(
+        spread_thin_scan(events_raw), "event_payload", ("event_id", "customer_id", "event_type", "items")
+    )
+    exploded = fields.select(
+        "event_id",
+        "customer_id",
+        "event_type",
+        F.posexplode(json_array_elements(F.col("items"))).alias("item_index", "element"),
     )
-    exploded = parsed.select(
-        "event_id", "customer_id", "event_type", F.posexplode("elements").alias("item_index", "element")
+    items = with_json_fields(
+        exploded, "element", ITEM_FIELDS, keep=("event_id", "customer_id", "event_type", "item_index")
     )
-    item = json_fields("element", ITEM_FIELDS)
-    return exploded.select(
+    return items.select(
         "event_id",
         "customer_id",
         "event_type",
         F.col("item_index").cast("bigint").alias("item_index"),
-        item.getField("product_id").alias("product_id"),
-        parse_quantity(F.trim(item.getField("quantity"))).alias("quantity"),
-        parse_money(F.trim(item.getField("unit_price"))).alias("unit_price"),
+        "product_id",
+        parse_quantity(F.trim(F.col("quantity"))).alias("quantity"),
+        parse_money(F.trim(F.col("unit_price"))).alias("unit_price"),
     )
 
 
