@@ -28,9 +28,7 @@ def models(spark: SparkSession, source_dir: str, reuse: tuple[str, ...] = ()) ->
     ``reuse`` names the models a report reads several times; each is stored
     once on first use instead of being recomputed per reader.
     """
-    raw = RawTables(spark, source_dir)
-    names = ("customers_raw", "products_raw", "orders_raw", "order_items_raw", "events_raw")
-    return RetailModels({name: raw[name] for name in names}, reuse=reuse)
+    return RetailModels(RawTables(spark, source_dir), reuse=reuse)
 
 
 # staging --------------------------------------------------------------------

@@ -7,6 +7,8 @@ lineage columns: ``loaded_at`` (one load time per load) and ``source_file``
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -86,15 +88,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-class RawTables:
-    """Lazy access to the raw and log tables kept as ``<name>.parquet`` in a folder."""
+class RawTables(Mapping):
+    """Lazy access to the raw and log tables kept as ``<name>.parquet`` in a folder.
+
+    A table is opened (its files listed and footers read) only when first
+    asked for, and once.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, names: tuple[str, ...] = RAW_TABLES + LOG_TABLES):
         self.spark = spark
         self.folder = folder
+        self.names = names
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        if name not in self.names:
+            raise KeyError(name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.folder, name)
+        return self._opened[name]
+
+    def __iter__(self):
+        return iter(self.names)
+
+    def __len__(self) -> int:
+        return len(self.names)
 
     @property
     def customers(self) -> DataFrame:
