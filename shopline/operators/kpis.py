@@ -164,3 +164,8 @@ def kpi_reconciliation(fact_orders: DataFrame) -> DataFrame:
         (F.col("order_count") == ref_count) & (F.col("revenue") == ref_revenue),
     )
     return stacked.select("source", "order_count", "revenue", agrees.alias("agrees")).orderBy("source")
+
+
+def best_segments(segments: DataFrame, n: int = 1) -> DataFrame:
+    """The n segments with the most completed revenue (ties by segment name)."""
+    return segments.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("customer_segment")).limit(n)

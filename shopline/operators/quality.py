@@ -177,3 +177,8 @@ def quality_issue_lineage(order_issues: DataFrame, orders_raw: DataFrame, clean_
     )
     joined = issues.join(versions, issues["order_id"] == versions["_key"], "left")
     return joined.select("order_id", "issue_type", "severity", "raw_order_id", "loaded_at", "source_file", "is_current")
+
+
+def most_frequent_issues(summary: DataFrame, n: int = 1) -> DataFrame:
+    """The n checks that found the most issues, from the quality summary."""
+    return summary.orderBy(F.desc("issue_count"), "object_checked", "issue_type").limit(n)

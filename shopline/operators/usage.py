@@ -115,3 +115,36 @@ def task_run_history(task_runs: DataFrame, task: str, n: int = 10) -> DataFrame:
             "error_message",
         )
     )
+
+
+def heaviest_queries(query_log: DataFrame, n: int = 10) -> DataFrame:
+    """The n queries that scanned the most bytes, each query once.
+
+    A query logged while running and again when finished is reduced to its
+    finished row (the latest end time; a still-running query keeps its only
+    row), exact repeats collapsing; ties are broken by query id.
+    """
+    reported = ["user_name", "warehouse_name", "query_type", "execution_status", "start_time",
+                "total_elapsed_time", "bytes_scanned"]
+    latest = Window.partitionBy("query_id").orderBy(
+        F.desc_nulls_last("end_time"), *[F.asc_nulls_first(c) for c in reported]
+    )
+    one_per_query = (
+        query_log.select("query_id", "end_time", *reported)
+        .withColumn("_row", F.row_number().over(latest))
+        .where(F.col("_row") == 1)
+    )
+    return (
+        one_per_query.orderBy(F.desc("bytes_scanned"), F.asc_nulls_last("query_id"))
+        .limit(n)
+        .select(
+            "query_id",
+            "user_name",
+            "warehouse_name",
+            "query_type",
+            "execution_status",
+            "start_time",
+            (F.col("total_elapsed_time").cast("decimal(20,0)") / F.lit(1000)).cast("decimal(20,3)").alias("elapsed_seconds"),
+            "bytes_scanned",
+        )
+    )

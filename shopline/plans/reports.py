@@ -113,6 +113,11 @@ def first_revenue_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.first_revenue_days(models(spark, source_dir).revenue_by_day, 10)
 
 
+def best_customer_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer segment with the most completed-order revenue."""
+    return kpis.best_segments(models(spark, source_dir).customer_segment_kpis, 1)
+
+
 def kpi_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.kpi_reconciliation(models(spark, source_dir).fact_orders)
 
@@ -191,6 +196,11 @@ def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return models(spark, source_dir, reuse=QUALITY_MODELS).prepare(*QUALITY_MODELS).quality_summary()
 
 
+def most_frequent_quality_issue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality check that found the most issues."""
+    return quality.most_frequent_issues(quality_summary(spark, source_dir), 1)
+
+
 def quality_issue_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     m = models(spark, source_dir, reuse=QUALITY_MODELS).prepare(*QUALITY_MODELS)
     return quality.quality_issue_lineage(
@@ -204,6 +214,11 @@ def query_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return usage.query_history(log, SERVICE_USER, SHARED_WAREHOUSE, REPORT_TIME, hours=8, n=50)
 
 
+def heaviest_queries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten queries of the query log that scanned the most bytes."""
+    return usage.heaviest_queries(RawTables(spark, source_dir)["query_log"], n=10)
+
+
 def compute_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     metering = RawTables(spark, source_dir)["warehouse_metering"]
     return usage.compute_usage(metering, SHARED_WAREHOUSE, REPORT_TIME, days=2)

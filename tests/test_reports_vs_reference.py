@@ -10,7 +10,7 @@ from shopline.plans.reference import reference_names, reference_sql
 
 TABLES = ("customers_raw", "products_raw", "orders_raw", "order_items_raw", "events_raw", "query_log", "warehouse_metering", "task_runs")
 WRITERS = {"dim_customers", "dim_products", "fact_order_items", "fact_orders"}
-ORDERED = {"first_revenue_days", "top_products", "earliest_events", "order_quality_issues", "customer_quality_issues",
+ORDERED = {"best_customer_segment", "most_frequent_quality_issue", "heaviest_queries", "first_revenue_days", "top_products", "earliest_events", "order_quality_issues", "customer_quality_issues",
            "quality_summary", "raw_row_counts", "staging_row_counts", "query_history", "compute_usage", "task_run_history"}
 
 
