@@ -12,12 +12,12 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_names() -> list[str]:
-    """Reports that have a reference statement."""
+def crosscheck_names() -> list[str]:
+    """Reports that have a DuckDB statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "models")
 
 
-def reference_sql(name: str) -> str:
+def crosscheck_sql(name: str) -> str:
     """One DuckDB statement computing report ``name`` from the raw tables."""
     models = (SQL_DIR / "models.sql").read_text()
     report = (SQL_DIR / f"{name}.sql").read_text()

@@ -1,4 +1,4 @@
-"""Each report that has a DuckDB reference statement returns the same rows."""
+"""Each report that has a DuckDB statement returns the same rows."""
 
 from collections import Counter
 
@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from shopline.plans import pipeline, reports
-from shopline.plans.reference import reference_names, reference_sql
+from shopline.plans.crosscheck import crosscheck_names, crosscheck_sql
 
 TABLES = ("customers_raw", "products_raw", "orders_raw", "order_items_raw", "events_raw", "query_log", "warehouse_metering", "task_runs")
 WRITERS = {"dim_customers", "dim_products", "fact_order_items", "fact_orders"}
@@ -31,11 +31,11 @@ def duck(folder):
     return con
 
 
-@pytest.mark.parametrize("name", reference_names())
-def test_report_matches_reference(spark, duck, folder, name):
+@pytest.mark.parametrize("name", crosscheck_names())
+def test_report_matches_duckdb(spark, duck, folder, name):
     module = pipeline if name in WRITERS else reports
     got = _normalise(getattr(module, name)(spark, folder).collect())
-    expected = _normalise(duck.execute(reference_sql(name)).fetchall())
+    expected = _normalise(duck.execute(crosscheck_sql(name)).fetchall())
     if name in ORDERED:
         assert got == expected
     else:
