@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopline.functions.clock import local_timestamp
 from shopline.warehouse import Warehouse
 
 DELETIONS_SUFFIX = "__deletions"
@@ -99,7 +100,7 @@ class Snapshot:
         keys = self.current().where(F.coalesce(predicate, F.lit(False))).select(
             F.col(self.key).alias("_key"),
             F.lit(operation_id).cast("bigint").alias("operation_id"),
-            F.lit(when).cast("timestamp_ntz").alias("deleted_at"),
+            local_timestamp(when).alias("deleted_at"),
         )
         self.wh.append(keys, self.layer, self.name + DELETIONS_SUFFIX)
         return self.deletions().where(F.col("operation_id") == operation_id).count()
@@ -121,7 +122,7 @@ class Snapshot:
         """Make deletions older than ``retention`` permanent. Returns the number of rows purged."""
         cutoff = _time(now) - retention
         deletions = self.deletions()
-        expired = deletions.where(F.col("deleted_at") < F.lit(cutoff).cast("timestamp_ntz"))
+        expired = deletions.where(F.col("deleted_at") < local_timestamp(cutoff))
         last = expired.agg(F.max("operation_id")).first()[0]
         if last is None:
             return 0

@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopline.functions.clock import local_timestamp
+
 
 def _ts(value: dt.datetime | str):
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return local_timestamp(value)
 
 
 def query_history(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopline.functions import clean_text, net_amount, safe_date
+from shopline.functions.clock import local_timestamp
 from shopline.operators.staging import order_discount
 from shopline.tables import raw_schema
 
@@ -62,9 +63,7 @@ RUN_LOG_SCHEMA = T.StructType(
 
 
 def _ts(value: dt.datetime | str) -> Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return local_timestamp(value)
 
 
 def change_metadata(df: DataFrame) -> DataFrame:
