@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopline.operators.staging import stg_order_items
 from shopline.plans.pipeline import new_warehouse
 from shopline.streaming.order_feed import OrderAuditJob, appended_rows, pending_preview
 from shopline.tables import RawTables
@@ -31,12 +30,12 @@ def pending_order_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_job_for(warehouse: Warehouse, opened_at: str = FEED_OPENED_AT) -> OrderAuditJob:
-    """The audit job over a warehouse's raw orders, reading its current order lines per batch."""
+    """The audit job over a warehouse's raw orders, reading its current raw order lines per batch."""
     spark = warehouse.spark
     return OrderAuditJob(
         spark,
         warehouse.location("raw", "orders_raw"),
-        lambda: stg_order_items(warehouse.table("raw", "order_items_raw")),
+        lambda: warehouse.table("raw", "order_items_raw"),
         f"{warehouse.root}/jobs/order_audit",
         opened_at,
     )

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from shopline.functions import clean_text, net_amount, safe_date
 from shopline.functions.clock import local_timestamp
-from shopline.operators.staging import order_discount
+from shopline.operators.staging import order_discount, stg_order_items
 from shopline.tables import raw_schema
 
 AUDIT_COLUMNS = (
@@ -104,16 +104,38 @@ def pending_preview(pending: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def audit_rows(new_orders: DataFrame, stg_order_items: DataFrame, processed_at: Column) -> DataFrame:
+def lines_of_orders(order_items_raw: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """Staged order lines whose order is one of ``order_ids`` (column ``order_id``), without staging every line.
+
+    A line's staged row is its latest raw version, and that version carries
+    the staged order id; so the lines that can end up in these orders are the
+    keys with at least one raw version pointing at them. Only those keys'
+    versions are deduplicated, then the winners are kept if they still point
+    at these orders. The result equals staging every line and filtering.
+    """
+    ids = order_ids.select(F.col("order_id").alias("_order")).where(F.col("_order").isNotNull()).distinct()
+    touched = (
+        order_items_raw.select(clean_text("order_id").alias("_order"), clean_text("order_item_id").alias("_item"))
+        .join(ids, "_order", "left_semi")
+        .select("_item")
+        .distinct()
+    )
+    versions = order_items_raw.join(
+        touched, clean_text(order_items_raw["order_item_id"]).eqNullSafe(touched["_item"]), "left_semi"
+    )
+    staged = stg_order_items(versions)
+    return staged.join(ids, staged["order_id"] == ids["_order"], "left_semi")
+
+
+def audit_rows(new_orders: DataFrame, order_items_raw: DataFrame, processed_at: Column) -> DataFrame:
     """Parse each new raw order and attach its net amount from the current order lines.
 
     Order ids are matched as stored, untrimmed, so padded ids find no lines.
-    Line totals are computed only for the orders in the batch (a semi join
-    after the lines' dedup), not for every order.
+    Line totals are computed only for the orders in the batch: only the lines
+    that can belong to them are staged (see ``lines_of_orders``).
     """
-    batch_ids = new_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     gross = (
-        stg_order_items.join(batch_ids, "order_id", "left_semi")
+        lines_of_orders(order_items_raw, new_orders.select("order_id"))
         .groupBy("order_id")
         .agg(F.sum(F.coalesce(F.col("gross_item_amount"), F.lit(0))).alias("gross_order_amount"))
     )
@@ -146,7 +168,7 @@ class OrderAuditJob:
     """The new-order audit as a run-once streaming job.
 
     ``raw_orders_dir`` is the raw orders table's folder; ``order_items`` gives
-    the current staged order lines and is called inside every micro-batch, so
+    the current raw order lines and is called inside every micro-batch, so
     lines loaded after the job was defined are seen. Progress lives in
     ``checkpoint_dir``; audit rows go to ``audit_dir`` partitioned by batch;
     each run appends its outcome to ``run_log_dir``.

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopline.operators.history import PurgedStateError, Snapshot
-from shopline.operators.staging import stg_order_items
 from shopline.plans.pipeline import new_warehouse
 from shopline.streaming.order_feed import OrderAuditJob, appended_rows, pending_preview
 from shopline.tables import raw_schema
@@ -36,7 +35,7 @@ def seeded(spark):
     job = OrderAuditJob(
         spark,
         wh.location("raw", "orders_raw"),
-        lambda: stg_order_items(wh.table("raw", "order_items_raw")),
+        lambda: wh.table("raw", "order_items_raw"),
         f"{wh.root}/jobs/audit",
         OPENED,
     )
@@ -109,3 +108,17 @@ def test_delete_read_before_and_restore(spark):
     assert sorted(r["order_id"] for r in snap.stored().collect()) == ["O2", "O3"]
     with pytest.raises(PurgedStateError):
         snap.read_before(1)
+
+
+def test_lines_of_orders_equals_staging_everything(spark, data_dir):
+    from shopline.operators.staging import stg_order_items
+    from shopline.streaming.order_feed import lines_of_orders
+
+    for folder in ("sf0.001", "odd"):
+        items = spark.read.parquet(f"{data_dir}/{folder}/order_items_raw.parquet")
+        orders = spark.read.parquet(f"{data_dir}/{folder}/orders_raw.parquet").select("order_id").orderBy("order_id").limit(40)
+        ids = orders.union(spark.createDataFrame([(None,)], "order_id string"))
+        staged = stg_order_items(items)
+        expected = staged.join(ids.where("order_id is not null"), "order_id", "left_semi").select(*staged.columns)
+        got = lines_of_orders(items, ids)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
