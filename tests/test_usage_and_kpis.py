@@ -80,3 +80,14 @@ def test_daily_and_overall_revenue_agree(spark, orders):
         assert sum(r["revenue"] for r in daily.collect()) == expected
         last = [r for r in running if r["order_date"] is None] or sorted(running, key=lambda r: r["order_date"])[-1:]
         assert last[0]["running_revenue"] == expected
+
+
+def test_order_fact_invariants(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        m = reports.models(spark, f"{data_dir}/{folder}")
+        fact = m.fact_orders
+        assert fact.where("net_order_amount < 0").count() == 0
+        assert fact.count() == m.stg_orders.count()
+        assert fact.where("gross_order_amount - discount_amount > 0 AND net_order_amount != gross_order_amount - discount_amount").count() == 0
+        lines = m.fact_order_items
+        assert lines.count() == m.stg_order_items.count()
