@@ -15,7 +15,7 @@ from shopline.functions.cleaning import (
     safe_timestamp_ntz,
     title_case,
 )
-from shopline.functions.json_fields import json_fields, json_text
+from shopline.functions.json_fields import json_array_elements, with_json_fields
 
 __all__ = [
     "AMOUNT",
@@ -23,8 +23,7 @@ __all__ = [
     "QUANTITY",
     "clean_text",
     "is_valid_email",
-    "json_fields",
-    "json_text",
+    "json_array_elements",
     "net_amount",
     "null_tokens",
     "parse_money",
@@ -33,4 +32,5 @@ __all__ = [
     "safe_date",
     "safe_timestamp_ntz",
     "title_case",
+    "with_json_fields",
 ]

@@ -16,20 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _string_schema(names: Sequence[str]) -> str:
-    return ", ".join(f"`{n}` string" for n in names)
-
-
-def json_fields(doc: Column | str, names: Sequence[str]) -> Column:
-    """Struct with one string field per name, read from a JSON object's top level.
-
-    Text that is not a JSON object (an array, a scalar or garbage) gives a
-    NULL struct, so every field reads as NULL.
-    """
-    doc = F.col(doc) if isinstance(doc, str) else doc
-    return F.from_json(doc, _string_schema(names))
-
-
 def with_json_fields(df: DataFrame, doc: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns plus one text column per top-level field of the JSON object in ``doc``.
 
@@ -39,11 +25,6 @@ def with_json_fields(df: DataFrame, doc: str, names: Sequence[str], keep: Sequen
     return df.select(*keep, F.json_tuple(F.col(doc), *names).alias(*names))
 
 
-def json_text(doc: Column | str, name: str) -> Column:
-    """One top-level field of a JSON object as text."""
-    return json_fields(doc, [name]).getField(name)
-
-
 def json_array_elements(doc: Column | str) -> Column:
     """Elements of a JSON array as JSON text; NULL when the value is not an array."""
     doc = F.col(doc) if isinstance(doc, str) else doc

@@ -30,23 +30,6 @@ EVENT_FIELDS = (
     "items",
 )
 
-STG_EVENT_COLUMNS = (
-    "event_id",
-    "event_timestamp",
-    "customer_id",
-    "session_id",
-    "event_type",
-    "page",
-    "product_id",
-    "order_id",
-    "device",
-    "utm_source",
-    "campaign",
-    "raw_event_payload",
-    "loaded_at",
-    "source_file",
-)
-
 ITEM_FIELDS = ("product_id", "quantity", "unit_price")
 
 

@@ -15,9 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ISSUE_COLUMNS = ("issue_type", "issue_description", "severity")
-
-
 @dataclass(frozen=True)
 class Rule:
     """One quality rule: what it checks, how it reports, and how severe it is."""

@@ -33,13 +33,6 @@ KEY_OF = {
     "order_items_raw": "order_item_id",
 }
 
-STAGING_OF = {
-    "customers_raw": "stg_customers",
-    "products_raw": "stg_products",
-    "orders_raw": "stg_orders",
-    "order_items_raw": "stg_order_items",
-}
-
 def latest_by_key(df: DataFrame, key: Column, key_name: str = "_key") -> DataFrame:
     """One row per value of ``key``: newest ``loaded_at``, then greatest ``source_file``.
 
@@ -139,19 +132,6 @@ def stg_order_items(raw: DataFrame) -> DataFrame:
     )
 
 
-STAGING_MODELS = {
-    "stg_customers": ("customers_raw", stg_customers),
-    "stg_products": ("products_raw", stg_products),
-    "stg_orders": ("orders_raw", stg_orders),
-    "stg_order_items": ("order_items_raw", stg_order_items),
-}
-
-
-def build_staging(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The four deduplicated staging models from the raw tables, by model name."""
-    return {name: build(raw[table]) for name, (table, build) in STAGING_MODELS.items()}
-
-
 def publish_views(spark: SparkSession, models: Mapping[str, DataFrame], namespaces=("raw", "staging", "marts")) -> None:
     """Create the layer namespaces and expose each model by name for ad hoc SQL.
 

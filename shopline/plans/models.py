@@ -169,14 +169,6 @@ class RetailModels:
             ),
         )
 
-    def mart_models(self) -> dict[str, DataFrame]:
-        return {
-            "dim_customers": self.dim_customers,
-            "dim_products": self.dim_products,
-            "fact_order_items": self.fact_order_items,
-            "fact_orders": self.fact_orders,
-        }
-
     @cached_property
     def order_item_rollup(self) -> DataFrame:
         return marts.order_item_rollup(self.stg_order_items)

@@ -91,10 +91,6 @@ def pending_changes(raw_orders: DataFrame, opened_at: dt.datetime | str, audit:
     return rows.join(done, ["source_file", "loaded_at"], "left_anti")
 
 
-def pending_count(raw_orders: DataFrame, opened_at: dt.datetime | str, audit: DataFrame | None) -> int:
-    return pending_changes(raw_orders, opened_at, audit).count()
-
-
 def pending_preview(pending: DataFrame, n: int = 20) -> DataFrame:
     """First n pending rows by stored order id (padded ids first, NULL last), then load order."""
     return (

@@ -12,8 +12,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-LINEAGE = ("loaded_at", "source_file")
-
 # Field order of each landed CSV export.
 CSV_FIELDS: dict[str, tuple[str, ...]] = {
     "customers_raw": (
