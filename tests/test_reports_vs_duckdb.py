@@ -5,12 +5,11 @@ from collections import Counter
 import duckdb
 import pytest
 
-from shopline.plans import pipeline, reports
+from shopline.plans import incremental, pipeline, recovery, reports
 from shopline.plans.crosscheck import crosscheck_names, crosscheck_sql
 
 TABLES = ("customers_raw", "products_raw", "orders_raw", "order_items_raw", "events_raw", "query_log", "warehouse_metering", "task_runs")
-WRITERS = {"dim_customers", "dim_products", "fact_order_items", "fact_orders"}
-ORDERED = {"best_customer_segment", "most_frequent_quality_issue", "heaviest_queries", "first_revenue_days", "top_products", "earliest_events", "order_quality_issues", "customer_quality_issues",
+ORDERED = {"pending_order_preview", "kpi_reconciliation", "best_customer_segment", "most_frequent_quality_issue", "heaviest_queries", "first_revenue_days", "top_products", "earliest_events", "order_quality_issues", "customer_quality_issues",
            "quality_summary", "raw_row_counts", "staging_row_counts", "query_history", "compute_usage", "task_run_history"}
 
 
@@ -33,7 +32,7 @@ def duck(folder):
 
 @pytest.mark.parametrize("name", crosscheck_names())
 def test_report_matches_duckdb(spark, duck, folder, name):
-    module = pipeline if name in WRITERS else reports
+    module = next(m for m in (reports, pipeline, recovery, incremental) if hasattr(m, name))
     got = _normalise(getattr(module, name)(spark, folder).collect())
     expected = _normalise(duck.execute(crosscheck_sql(name)).fetchall())
     if name in ORDERED:
