@@ -38,7 +38,9 @@ class Warehouse:
     def ensure_namespaces(self, layers=LAYERS) -> None:
         """Create the layer namespaces if missing."""
         for layer in layers:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace(layer)}`")
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS `{self.namespace(layer)}` LOCATION '{self.root}/{layer}'"
+            )
 
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}")
