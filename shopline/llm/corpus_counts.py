@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shopline.llm.textbytes import U64, groups, pack, unpack
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 ANSWER = "shard long, bucket long, counts binary, keys_seen long, keys_once long, keys_twice long, total long"
 
 
@@ -95,5 +95,5 @@ def answers(replies: pa.Table) -> np.ndarray:
 
 
 def bucket_count(spark) -> int:
-    """As many buckets as the session has shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Four buckets for each of the session's shuffle partitions, as a task holds one bucket at a time."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

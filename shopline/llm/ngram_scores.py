@@ -69,7 +69,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     false. Without any training text, every token is unknown.
     """
     shards, _ = in_shards(documents.select("doc_id", "text", F.coalesce("train", F.lit(False)).alias("train")))
-    buckets = 8 * math.ceil(bucket_count(documents.sparkSession) / 4)
+    buckets = 8 * math.ceil(bucket_count(documents.sparkSession) / 8)
     counts = ask_counts(shards, lambda table: _Tokens(table).counts(), buckets)
     # words hash to the first eighth of the buckets, word pairs to the rest
     totals = counts.where(F.col("bucket") < buckets // 8).agg(
