@@ -100,12 +100,12 @@ class _Windows:
     def __init__(self, table: pa.Table, min_bytes: int):
         self.data, self.offsets = text_bytes(table["text"])
         ids = table["doc_id"].combine_chunks().fill_null(NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
-        size = len(self.data)
         seed = min(ANCHOR_BYTES, min_bytes)
         self.spans = Spans(self.data)
         anchors = self.spans.windows(seed)
         span = min_bytes - seed + 1
-        best = (anchors & U64(0xFFFFFFFF00000000)) | np.arange(len(anchors), dtype=U64)
+        best = anchors & U64(0xFFFFFFFF00000000)
+        best |= np.arange(len(anchors), dtype=U64)
         done = 1
         while done < span:
             step = min(done, span - done)
@@ -114,7 +114,9 @@ class _Windows:
         lengths = np.diff(self.offsets)
         whole = lengths >= min_bytes
         starts = spread(self.offsets[:-1][whole], lengths[whole] - min_bytes + 1)
-        anchor_at = (best[starts] & U64(0xFFFFFFFF)).astype(np.int64) if size else starts
+        best &= U64(0xFFFFFFFF)
+        anchor_at = best.take(starts).view(np.int64) if len(starts) else starts
+        del best
         run = groups(anchor_at)
         last = np.append(run[1:], len(starts)) - 1
         self.first = starts[run]

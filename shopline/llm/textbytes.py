@@ -18,7 +18,6 @@ U64 = np.uint64
 SLICE_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C1B
-_POWERS: dict[int, np.ndarray] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -43,12 +42,9 @@ PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    have = _POWERS.get(base)
-    if have is None or len(have) < n:
-        have = np.full(1 << max(n - 1, 1).bit_length(), base, dtype=U64)
-        have[0] = 1
-        _POWERS[base] = have = np.multiply.accumulate(have)
-    return have[:n]
+    out = np.full(n, base, dtype=U64)
+    out[:1] = 1
+    return np.multiply.accumulate(out, out=out)
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +79,10 @@ class Spans:
 
     def __init__(self, data: np.ndarray, lower: bool = False):
         self.sums = np.zeros(len(data) + 1, dtype=U64)
-        np.cumsum((_LOWER_CODES if lower else _CODES)[data] * _powers(_BASE, len(data)), out=self.sums[1:])
+        part = self.sums[1:]
+        (_LOWER_CODES if lower else _CODES).take(data, out=part, mode="clip")
+        part *= _powers(_BASE, len(data))
+        np.cumsum(part, out=part)
         self.back = _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
 
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -93,7 +92,9 @@ class Spans:
         """The hash of every span of ``size`` bytes, by its start."""
         if len(self.sums) <= size:
             return np.zeros(0, dtype=U64)
-        return mix((self.sums[size:] - self.sums[:-size]) * self.back[: len(self.sums) - size])
+        out = self.sums[size:] - self.sums[:-size]
+        out *= self.back[: len(out)]
+        return mix(out)
 
 
 def words(data: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, ...]:
