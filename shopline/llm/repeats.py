@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopline.llm.corpus_counts import answers, ask_counts, bucket_count, bucket_of, in_shards
-from shopline.llm.textbytes import U64, Spans, groups, pack, spread, text_bytes, unpack
+from shopline.llm.textbytes import SLICE_BYTES, U64, Spans, groups, pack, spread, text_bytes, unpack
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 20
@@ -163,6 +163,21 @@ def _marks(table: pa.Table, min_bytes: int) -> list[bytes]:
     shard_cuts = np.cumsum([0] + [len(unpack(r["docs"], np.int64)) for r in rows])
     size = np.concatenate([unpack(r["sizes"], np.int32) for r in rows]).astype(np.int64)
     data = np.concatenate([unpack(r["bytes"], np.uint8) for r in rows])
+    start, windows = np.cumsum(size) - size, size - min_bytes + 1
+    marks, first = np.zeros(int(windows.sum()), dtype=bool), np.cumsum(windows) - windows
+    # strings of different anchors share nothing, so they are sorted a few megabytes at a time
+    order = np.argsort(anchor, kind="stable")
+    one = groups(anchor[order])
+    part = np.cumsum(np.add.reduceat(size[order], one)) // SLICE_BYTES
+    for strings in np.split(order, one[groups(part)][1:]):
+        own = size[strings]
+        marks[spread(first[strings], windows[strings])] = _mark(data.take(spread(start[strings], own)), own, anchor[strings], doc[strings], min_bytes)
+    cuts = np.concatenate(([0], np.cumsum(windows)))[shard_cuts]
+    return [pack(np.packbits(marks[a:b])) for a, b in zip(cuts, cuts[1:])]
+
+
+def _mark(data: np.ndarray, size: np.ndarray, anchor: np.ndarray, doc: np.ndarray, min_bytes: int) -> np.ndarray:
+    """The marks of the strings that follow each other in the data."""
     end = np.cumsum(size)
     start = end - size
     text = Spans(data).hash(start, end)
@@ -194,9 +209,7 @@ def _marks(table: pa.Table, min_bytes: int) -> list[bytes]:
     # a string that another shard has in an earlier document is covered whole; else it has the marks of its like
     source = one[alike]
     later = doc > doc[source]
-    marks = np.repeat(later, windows) | covered[spread(base[source], windows)]
-    cuts = np.concatenate(([0], np.cumsum(windows)))[shard_cuts]
-    return [pack(np.packbits(marks[a:b])) for a, b in zip(cuts, cuts[1:])]
+    return np.repeat(later, windows) | covered[spread(base[source], windows)]
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
