@@ -167,10 +167,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     with_digest = shards.withColumn("digest", F.md5("text"))
     bands = with_digest.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(
-        sample, "doc_id long, digest string, shard long, band long, value long")
+        sample, "doc_id long, digest string, shard long, band long not null, value long not null")
     # one document of each different text stands for its copies
     texts = bands.groupBy("band", "value", "digest").agg(F.min(F.struct("doc_id", "shard")).alias("one")).select("band", "value", "one.*")
-    sizes = texts.groupBy("band", "value").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members")).where("n > 1")
+    # both uses of the texts need the same columns, and bands are never null, so that Spark draws the samples once
+    sizes = texts.groupBy("band", "value").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id", "shard")).alias("members")).where("n > 1")
     # bands with the same members are compared once
     once = sizes.groupBy("members", "n").agg(F.min(F.struct("band", "value")).alias("one")).select("n", F.col("members").alias("group_key"), "one.*")
     members = texts.join(once, ["band", "value"]).select(
