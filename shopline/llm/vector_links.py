@@ -22,7 +22,8 @@ COSINE = 0.9
 BLOCKS = 4
 #: Vectors of a slab that one task holds; a fuller slab is dealt into parts, each of which meets every other.
 PART = 30_000
-_TILE = 2048
+#: Pairs are compared in tiles of so many vectors, small enough for a core's cache.
+_ROWS, _COLUMNS = 1024, 512
 _SLACK = 1e-9
 
 
@@ -110,9 +111,16 @@ def _join(table: pa.Table, cosine: float) -> pa.Table:
     one = np.ones_like(norm)
     left, right = np.hstack((-2 * near, norm, one)), np.hstack((near, one, norm))
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for i in range(0, here, _TILE):
-        for j in range(i, len(ids), _TILE):
-            a, b = np.nonzero(left[i : min(i + _TILE, here)] @ right[j : j + _TILE].T <= limits[own] + 1e-5)
+    distance, close = np.empty(_ROWS * _COLUMNS, np.float32), np.empty(_ROWS * _COLUMNS, bool)
+    for i in range(0, here, _ROWS):
+        for j in range(i, len(ids), _COLUMNS):
+            rows, columns = left[i : min(i + _ROWS, here)], right[j : j + _COLUMNS]
+            n = len(rows) * len(columns)
+            np.matmul(rows, columns.T, out=distance[:n].reshape(len(rows), -1))
+            np.less_equal(distance[:n], limits[own] + 1e-5, out=close[:n])
+            if not close[:n].any():
+                continue
+            a, b = np.divmod(np.flatnonzero(close[:n]), len(columns))
             a, b = a + i, b + j
             fits = (a < b) & ((part[a] != part[b]) if across else True)
             a, b = a[fits], b[fits]
