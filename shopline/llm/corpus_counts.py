@@ -41,12 +41,12 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> U64(32)) * U64(buckets)) >> U64(32)
 
 
-def ask_counts(shards: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], buckets: int, key_bytes: int = 6) -> DataFrame:
+def ask_counts(shards: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], buckets: int, key_bytes: int = 8) -> DataFrame:
     """The corpus's sums for the features of each shard.
 
     ``keys_of`` gives a shard's different feature hashes, sorted, and the number
     each adds to the corpus's sum (0 to ask only). Features are told apart by
-    the low ``key_bytes`` bytes within their bucket. Next to the packed answers
+    the first ``key_bytes`` bytes of their hashes. Next to the packed answers
     (see ``answers``) stand the bucket's number of features with a sum over 0,
     of those with 1 and 2, and the sum of all.
     """
@@ -56,22 +56,20 @@ def ask_counts(shards: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray
         own = bucket_of(keys, buckets)
         starts = groups(own)
         stops = np.append(starts[1:], len(own))
-        low = keys.view(np.uint8).reshape(-1, 8)[:, :key_bytes]
         return pa.table({
             "shard": pa.array([table["shard"][0].as_py()] * len(starts), pa.int64()),
             "bucket": pa.array(own[starts].astype(np.int64)),
-            "keys": pa.array([low[a:b].tobytes() for a, b in zip(starts, stops)], pa.binary()),
+            "keys": pa.array([_pack_keys(keys[a:b], key_bytes) for a, b in zip(starts, stops)], pa.binary()),
             "adds": pa.array([pack(adds[a:b].astype(np.uint32)) for a, b in zip(starts, stops)], pa.binary()),
         })
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(x, np.uint8).reshape(-1, key_bytes) for x in table["keys"].to_pylist()]
+        asked = [_unpack_keys(x, key_bytes) for x in table["keys"].to_pylist()]
         cuts = np.cumsum([0, *map(len, asked)])
-        wide = np.zeros((cuts[-1], 8), dtype=np.uint8)
-        wide[:, :key_bytes] = np.concatenate(asked)
+        keys = np.concatenate(asked)
         adds = np.concatenate([unpack(x, np.uint32) for x in table["adds"].to_pylist()]).astype(np.int64)
-        order = np.argsort(wide.view(U64).ravel())
-        starts = groups(wide.view(U64).ravel()[order])
+        order = np.argsort(keys)
+        starts = groups(keys[order])
         sums = np.add.reduceat(adds[order], starts)
         back = np.empty(len(order), dtype=np.uint32)
         back[order] = np.repeat(sums, np.diff(np.append(starts, len(order))))
@@ -88,6 +86,19 @@ def ask_counts(shards: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray
     return asks.groupBy("bucket").applyInArrow(answer, ANSWER)
 
 
+def _pack_keys(keys: np.ndarray, key_bytes: int) -> bytes:
+    """Sorted keys as the steps between them, all first bytes before all second ones, which leaves little of the steps' zeros."""
+    steps = np.diff(keys >> U64(64 - 8 * key_bytes), prepend=U64(0))
+    return pack(steps.view(np.uint8).reshape(-1, 8)[:, :key_bytes].T)
+
+
+def _unpack_keys(packed: bytes, key_bytes: int) -> np.ndarray:
+    planes = unpack(packed, np.uint8).reshape(key_bytes, -1)
+    steps = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    steps[:, :key_bytes] = planes.T
+    return np.cumsum(steps.view(U64).ravel(), dtype=U64)
+
+
 def answers(replies: pa.Table) -> np.ndarray:
     """The sums for a shard's features, in the order of its sorted hashes, from its rows of ``ask_counts``."""
     rows = replies.select(["bucket", "counts"]).sort_by("bucket")

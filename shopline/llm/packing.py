@@ -122,15 +122,6 @@ class Packer:
                 self.room.remove(window)
 
 
-_ENCODERS: dict[str, Encoder] = {}
-
-
-def _encoder(path: str) -> Encoder:
-    if path not in _ENCODERS:
-        _ENCODERS[path] = Encoder(path)
-    return _ENCODERS[path]
-
-
 def _crc(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
@@ -161,10 +152,10 @@ def pack_documents(documents: DataFrame, tokenizer: str, with_ids: bool = True)
     shared_folder(documents.sparkSession)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, open_windows = Packer(), {}
+        encoder, packer, open_windows = Encoder(tokenizer), Packer(), {}
         base = TaskContext.get().partitionId() << 32
         for batch in slices(batches, "text"):
-            ids, cuts = _encoder(tokenizer).encode(*text_bytes(batch.column("text")))
+            ids, cuts = encoder.encode(*text_bytes(batch.column("text")))
             closed = []
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), cuts.tolist(), cuts[1:].tolist()):
                 own = np.append(ids[a:b], np.uint32(END_ID))

@@ -141,7 +141,7 @@ def groups(keys: np.ndarray) -> np.ndarray:
 
 def pack(array: np.ndarray) -> bytes:
     """An array as compressed bytes."""
-    raw = np.ascontiguousarray(array).view(np.uint8)
+    raw = np.ascontiguousarray(array).ravel().view(np.uint8)
     return len(raw).to_bytes(8, "little") + (pa.compress(raw, codec="zstd", asbytes=True) if len(raw) else b"")
 
 
