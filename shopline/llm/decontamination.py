@@ -114,8 +114,8 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, coverage: float =
     """The documents that hold at least ``coverage`` of a benchmark item's words in common runs of five words or more.
 
     One row for each document (``doc_id``) and item (``item_id``) with the
-    ``covered_words``, all ``item_words`` and their ratio. Words are runs of letters and digits; case and
-    punctuation don't count. Items of under five words must be there whole; items or documents
+    ``covered_words``, all ``item_words`` and their ratio. Words are runs of letters and digits; punctuation and
+    the case of A-Z don't count. Items of under five words must be there whole; items or documents
     without words, nulls too, match nothing. An id may be null. Equal rows are each found.
     """
     benchmark = benchmark.select("item_id", "text").where("text is not null")

@@ -52,7 +52,11 @@ def _once(value: Column) -> Column:
 
 def _bands(shingles: Column) -> Column:
     """The smallest value of each of the hash functions."""
-    return F.array(*(F.array_min(F.transform(shingles, lambda h, k=k: F.xxhash64(h, F.lit(k)))) for k in range(BANDS)))
+
+    def smallest(k: int) -> Column:
+        return F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, F.lit(k))))
+
+    return F.array(*map(smallest, range(BANDS)))
 
 
 def scan_licenses(documents: DataFrame, templates: DataFrame) -> DataFrame:

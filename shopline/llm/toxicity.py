@@ -222,23 +222,23 @@ def train_network(texts: pa.Array, toxic: np.ndarray, epochs: int = EPOCHS, seed
             use &= teaches
         chosen = random.permutation(np.flatnonzero(use))
         heavy = max((label[chosen] == 0).sum() / max(label[chosen].sum(), 1), 1.0) ** 0.5  # toxic windows are the fewer
-        for i in range(0, len(chosen), 512):
-            part = chosen[i : i + 512]
+        size = min(max(len(chosen) // 50, 16), 512)  # a small sample still makes some fifty steps
+        for part in (chosen[i : i + size] for i in range(0, len(chosen), size)):
             used, local = np.unique(at[part], return_inverse=True)
             local = local.reshape(-1, WINDOW)
-            size = of_word[used + 1] - of_word[used]
-            own = features[spread(of_word[used], size)]
-            own_cuts = np.concatenate(([0], np.cumsum(size)))
+            count = of_word[used + 1] - of_word[used]
+            own = features[spread(of_word[used], count)]
+            own_cuts = np.concatenate(([0], np.cumsum(count)))
             inputs, kept = net.inputs(own, own_cuts), []
             logit = net.forward(net.gates(inputs), local, length[part], kept)
             slope = (_sigmoid(logit) - label[part]) * np.where(label[part] > 0, heavy, 1).astype(np.float32) / len(part)
             g, d_gates = net.backward(kept, local, slope)
             g["w"] = inputs.T @ d_gates
             g["b"] = d_gates.sum(axis=1, keepdims=True)
-            d_inputs = np.einsum("dwg,dig->wi", d_gates, net.weights["w"]) / size[:, None].astype(np.float32)
+            d_inputs = np.einsum("dwg,dig->wi", d_gates, net.weights["w"]) / count[:, None].astype(np.float32)
             order = np.argsort(own)
             rows = own[order][groups(own[order])]
-            g_rows = np.add.reduceat(np.repeat(d_inputs, size, axis=0)[order], groups(own[order]))
+            g_rows = np.add.reduceat(np.repeat(d_inputs, count, axis=0)[order], groups(own[order]))
             step += 1
             for name, x in net.weights.items():
                 pick = rows if name == "vectors" else slice(None)
@@ -293,7 +293,7 @@ def score_toxicity(documents: DataFrame, network: Network) -> DataFrame:
         for batch in slices(batches, "text"):
             which, cuts, features, of_word = _words_of(*text_bytes(batch.column("text")))
             logit = _text_logits(net, batch.num_rows, which, cuts, net.split_gates(net.inputs(features, of_word)))
-            out = _sigmoid(np.maximum(logit, -700))
+            out = np.where(np.isfinite(logit), _sigmoid(np.maximum(logit, -700)), 0)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out)], names=[*batch.schema.names, "toxicity"])
 
     return documents.mapInArrow(score, T.StructType([*documents.schema.fields, T.StructField("toxicity", T.DoubleType())]))
