@@ -18,20 +18,21 @@ NULL_TOKENS = ("", "NULL", "null")
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
+# All patterns end in \z, as Java's '$' would let a trailing newline pass.
+
 # A plain decimal number: optional sign, digits, optional point with digits.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # An ISO calendar date.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # An ISO date-time with 'T' or a space, optional fraction and optional zone.
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
-# Local part, '@', domain, a dot and two or more letters; \z so that a
-# trailing newline does not pass as Java's '$' would let it.
+# Local part, '@', domain, a dot and two or more letters.
 EMAIL_PATTERN = r"^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}\z"
 
 # A word starts after any character that is not a letter, digit, combining

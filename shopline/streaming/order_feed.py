@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -227,12 +228,13 @@ class OrderAuditJob:
             if not self._batch_ids:
                 state = "SKIPPED"
         except Exception as exc:
-            state, error = "FAILED", str(exc)[:1000]
+            state, error = "FAILED", str(exc)
         finished = dt.datetime.now()
         rows = 0
         if self._batch_ids:
             # Only this run's batch partitions are counted, however long the audit grows.
-            rows = self.audit().where(F.col("batch_id").isin(self._batch_ids)).count()
+            audit = self.audit()
+            rows = audit.where(F.col("batch_id").isin(self._batch_ids)).count() if audit is not None else 0
         self._log(scheduled, finished, state, rows, error)
         if state == "FAILED":
             raise RuntimeError(f"order audit run failed: {error}")
@@ -243,11 +245,13 @@ class OrderAuditJob:
         self.spark.createDataFrame(record, RUN_LOG_SCHEMA).write.mode("append").parquet(self.run_log_dir)
 
     def audit(self) -> DataFrame | None:
-        """The audit table with its lineage columns, or None before the first batch."""
+        """The audit table with its lineage columns, or None while it is missing or has no rows; other errors are raised."""
         try:
             return self.spark.read.parquet(self.audit_dir)
-        except Exception:
-            return None
+        except AnalysisException as exc:
+            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     def audit_table(self) -> DataFrame:
         """The audit table as reported: one row per audited raw order."""

@@ -79,6 +79,13 @@ def test_quantity_parsing(spark):
     assert one_column(spark, values, parse_quantity) == expected
 
 
+def test_text_ending_in_a_line_break_is_no_date_number_or_time(spark):
+    assert one_column(spark, ["2026-01-05\n"], safe_date) == [None]
+    assert one_column(spark, ["12.40\n"], parse_money) == [None]
+    assert one_column(spark, ["3\n"], parse_quantity) == [None]
+    assert one_column(spark, ["2026-01-05T10:00:00\n"], safe_timestamp_ntz) == [None]
+
+
 def test_email_pattern(spark):
     values = [
         "a.b@example.com",

@@ -77,6 +77,13 @@ def test_idle_rerun_writes_nothing_and_new_files_are_picked_up(spark):
     assert states == ["SUCCEEDED", "SKIPPED", "SUCCEEDED"]
 
 
+def test_first_run_without_new_orders_audits_nothing(spark):
+    wh, job = seeded(spark)
+    job.opened_at = NEW + dt.timedelta(days=9)
+    assert job.run_once().rows == 0
+    assert job.audit_table().count() == 0
+
+
 def test_replayed_batch_overwrites_its_partition(spark):
     wh, job = seeded(spark)
     job.run_once()
