@@ -33,28 +33,13 @@ EVENT_FIELDS = (
 ITEM_FIELDS = ("product_id", "quantity", "unit_price")
 
 
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing JSON is the heavy per-row work here. A table held in a few large
-    files gives a few scan tasks, and everything before the first shuffle
-    would run on those cores alone; such a scan is redistributed round-robin
-    first. A table in many files (the normal case at scale) is left as it is,
-    so no extra shuffle is added there.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def stg_events(events_raw: DataFrame) -> DataFrame:
     """Eleven fields of each event document, two from the nested context; payload kept.
 
     Strings are taken as they are: no trimming, case folding or dedup.
     """
     lineage = ("event_payload", "loaded_at", "source_file")
-    fields = with_json_fields(spread_thin_scan(events_raw), "event_payload", EVENT_FIELDS, keep=lineage)
+    fields = with_json_fields(events_raw, "event_payload", EVENT_FIELDS, keep=lineage)
     top = [f for f in EVENT_FIELDS if f not in ("context", "items")]
     with_context = with_json_fields(fields, "context", ("utm_source", "campaign"), keep=(*top, *lineage))
     return with_context.select(
@@ -82,7 +67,7 @@ def stg_event_items(events_raw: DataFrame) -> DataFrame:
     Quantity and price may be numbers or numeric text; other values are NULL.
     """
     fields = with_json_fields(
-        spread_thin_scan(events_raw), "event_payload", ("event_id", "customer_id", "event_type", "items")
+        events_raw, "event_payload", ("event_id", "customer_id", "event_type", "items")
     )
     exploded = fields.select(
         "event_id",
