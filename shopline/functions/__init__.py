@@ -15,7 +15,7 @@ from shopline.functions.cleaning import (
     safe_timestamp_ntz,
     title_case,
 )
-from shopline.functions.json_fields import json_array_elements, with_json_fields
+from shopline.functions.json_fields import with_json_fields
 
 __all__ = [
     "AMOUNT",
@@ -23,7 +23,6 @@ __all__ = [
     "QUANTITY",
     "clean_text",
     "is_valid_email",
-    "json_array_elements",
     "net_amount",
     "null_tokens",
     "parse_money",

@@ -23,6 +23,9 @@ FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 # A plain decimal number: optional sign, digits, optional point with digits.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
+# The same with an optional exponent, as JSON writes very large and very small numbers.
+JSON_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
 # An ISO calendar date.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -80,20 +83,20 @@ def safe_date(c: Column | str) -> Column:
     return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
-def parse_decimal(c: Column | str, type_name: str) -> Column:
-    """Decimal from plain number text, rounded half up; NULL on other text or overflow."""
+def parse_decimal(c: Column | str, type_name: str, pattern: str = NUMBER_PATTERN) -> Column:
+    """Decimal from number text of the pattern, rounded half up; NULL on other text or overflow."""
     c = _col(c)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(type_name))
+    return F.when(c.rlike(pattern), c.try_cast(type_name))
 
 
-def parse_money(c: Column | str) -> Column:
+def parse_money(c: Column | str, pattern: str = NUMBER_PATTERN) -> Column:
     """decimal(10,2) amount; '7,25', 'n/a' and values beyond 99999999.99 give NULL."""
-    return parse_decimal(c, MONEY)
+    return parse_decimal(c, MONEY, pattern)
 
 
-def parse_quantity(c: Column | str) -> Column:
+def parse_quantity(c: Column | str, pattern: str = NUMBER_PATTERN) -> Column:
     """Whole-number quantity as decimal(38,0): '2.5' gives 3, '1.0' gives 1."""
-    return parse_decimal(c, QUANTITY)
+    return parse_decimal(c, QUANTITY, pattern)
 
 
 def safe_timestamp_ntz(c: Column | str) -> Column:

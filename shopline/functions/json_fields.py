@@ -23,9 +23,3 @@ def with_json_fields(df: DataFrame, doc: str, names: Sequence[str], keep: Sequen
     for every field.
     """
     return df.select(*keep, F.json_tuple(F.col(doc), *names).alias(*names))
-
-
-def json_array_elements(doc: Column | str) -> Column:
-    """Elements of a JSON array as JSON text; NULL when the value is not an array."""
-    doc = F.col(doc) if isinstance(doc, str) else doc
-    return F.when(F.ltrim(doc).startswith("["), F.from_json(doc, "array<string>"))

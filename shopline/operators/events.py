@@ -1,7 +1,8 @@
 """Clickstream models over raw JSON event documents.
 
-A payload is read once per row into its top-level fields as text; the nested
-context and the items array are parsed again only where present. Events are
+A payload is parsed once per row into its fields as text, the nested context and
+the elements of the items array included. A context or items value of another
+kind, such as a string that holds JSON, counts as missing. Events are
 aggregated per customer before they meet the customer dimension, so the one
 customer who holds a large share of events is combined map-side and the join
 sees one row per customer.
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopline.functions import AMOUNT, parse_money, parse_quantity, safe_timestamp_ntz
-from shopline.functions.json_fields import json_array_elements, with_json_fields
+from shopline.functions.cleaning import JSON_NUMBER_PATTERN
+from shopline.functions.json_fields import with_json_fields
 from shopline.operators.kpis import completed
 
 EVENT_FIELDS = (
@@ -26,8 +28,6 @@ EVENT_FIELDS = (
     "product_id",
     "order_id",
     "device",
-    "context",
-    "items",
 )
 
 ITEM_FIELDS = ("product_id", "quantity", "unit_price")
@@ -39,10 +39,9 @@ def stg_events(events_raw: DataFrame) -> DataFrame:
     Strings are taken as they are: no trimming, case folding or dedup.
     """
     lineage = ("event_payload", "loaded_at", "source_file")
-    fields = with_json_fields(events_raw, "event_payload", EVENT_FIELDS, keep=lineage)
-    top = [f for f in EVENT_FIELDS if f not in ("context", "items")]
-    with_context = with_json_fields(fields, "context", ("utm_source", "campaign"), keep=(*top, *lineage))
-    return with_context.select(
+    schema = ", ".join(f"{f} string" for f in EVENT_FIELDS) + ", context struct<utm_source: string, campaign: string>"
+    fields = events_raw.select(F.from_json("event_payload", schema).alias("event"), *lineage)
+    return fields.select("event.*", *lineage).select(
         "event_id",
         safe_timestamp_ntz(F.col("event_timestamp")).alias("event_timestamp"),
         "customer_id",
@@ -52,8 +51,8 @@ def stg_events(events_raw: DataFrame) -> DataFrame:
         "product_id",
         "order_id",
         "device",
-        "utm_source",
-        "campaign",
+        "context.utm_source",
+        "context.campaign",
         F.col("event_payload").alias("raw_event_payload"),
         "loaded_at",
         "source_file",
@@ -66,14 +65,12 @@ def stg_event_items(events_raw: DataFrame) -> DataFrame:
     Empty arrays, missing or null items and single objects give no row.
     Quantity and price may be numbers or numeric text; other values are NULL.
     """
-    fields = with_json_fields(
-        events_raw, "event_payload", ("event_id", "customer_id", "event_type", "items")
-    )
-    exploded = fields.select(
+    schema = "event_id string, customer_id string, event_type string, items array<string>"
+    exploded = events_raw.select(F.from_json("event_payload", schema).alias("event")).select("event.*").select(
         "event_id",
         "customer_id",
         "event_type",
-        F.posexplode(json_array_elements(F.col("items"))).alias("item_index", "element"),
+        F.posexplode("items").alias("item_index", "element"),
     )
     items = with_json_fields(
         exploded, "element", ITEM_FIELDS, keep=("event_id", "customer_id", "event_type", "item_index")
@@ -84,8 +81,8 @@ def stg_event_items(events_raw: DataFrame) -> DataFrame:
         "event_type",
         F.col("item_index").cast("bigint").alias("item_index"),
         "product_id",
-        parse_quantity(F.trim(F.col("quantity"))).alias("quantity"),
-        parse_money(F.trim(F.col("unit_price"))).alias("unit_price"),
+        parse_quantity(F.trim(F.col("quantity")), JSON_NUMBER_PATTERN).alias("quantity"),
+        parse_money(F.trim(F.col("unit_price")), JSON_NUMBER_PATTERN).alias("unit_price"),
     )
 
 

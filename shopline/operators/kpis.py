@@ -117,53 +117,42 @@ def first_revenue_days(daily: DataFrame, n: int = 10) -> DataFrame:
     return daily.orderBy(F.asc_nulls_last("order_date")).limit(n)
 
 
-def kpi_reconciliation(fact_orders: DataFrame) -> DataFrame:
-    """Completed orders and revenue as each report sees them, checked against the overall KPI.
-
-    The daily, segment and overall aggregates come from one grouping-sets
-    aggregation over a single scan of the order fact (Spark expands each row
-    into the three groupings), and the daily rows feed the running total, so
-    the fact is read once however many reports are reconciled. ``agrees`` is
-    NULL when a total is NULL.
+def kpi_reconciliation(daily: DataFrame, running: DataFrame, segments: DataFrame, overall: DataFrame) -> DataFrame:
+    """Completed orders and revenue as each revenue report gives them, checked against the overall KPI.
+
+    Takes the results of ``revenue_by_day``, ``running_revenue``,
+    ``customer_segment_kpis`` and ``average_order_value``. The running total
+    counts no orders, so it takes the daily report's count. Always four rows;
+    ``agrees`` is NULL when a total is NULL, as without any completed order.
     """
-    seg = F.coalesce(F.col("customer_segment"), F.lit("Unknown")).alias("segment")
-    base = revenue_orders(fact_orders).select("order_date", seg, "net_order_amount")
-    grouped = base.groupingSets([["order_date"], ["segment"], []], "order_date", "segment").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("net_order_amount").alias("revenue"),
-        F.grouping_id().alias("level"),
-    )
-    # level 1: per day, level 2: per segment, level 3: overall.
-    days_in_order = Window.partitionBy("level").orderBy(F.asc_nulls_last("order_date")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    with_running = grouped.withColumn("running", F.sum("revenue").over(days_in_order))
-    last_first = F.struct(F.col("order_date").isNull(), F.col("order_date"))
-    per_level = with_running.groupBy("level").agg(
-        F.sum("order_count").alias("order_count"),
-        F.sum("revenue").alias("revenue"),
-        F.max_by("running", last_first).alias("last_running"),
-    )
-    sources = F.when(F.col("level") == 1, F.array(F.lit("revenue_by_day"), F.lit("running_revenue"))).when(
-        F.col("level") == 2, F.array(F.lit("customer_segment_kpis"))
-    ).otherwise(F.array(F.lit("average_order_value")))
-    stacked = per_level.select(F.explode(sources).alias("source"), "order_count", "revenue", "last_running").select(
-        "source",
-        F.col("order_count").cast("bigint").alias("order_count"),
-        F.when(F.col("source") == "running_revenue", F.col("last_running"))
-        .otherwise(F.col("revenue"))
-        .cast(AMOUNT)
-        .alias("revenue"),
+
+    def total(source: str, report: DataFrame, orders: str) -> DataFrame:
+        return report.agg(F.sum(orders).alias("order_count"), F.sum("revenue").alias("revenue")).select(
+            F.lit(source).alias("source"),
+            F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
+            F.col("revenue").cast(AMOUNT).alias("revenue"),
+        )
+
+    by_day = total("revenue_by_day", daily, "order_count")
+    last_day = F.struct(F.col("order_date").isNull(), F.col("order_date"))
+    last = running.agg(F.max_by("running_revenue", last_day).cast(AMOUNT).alias("revenue"))
+    running_total = (
+        by_day.select("order_count", F.lit(None).cast(AMOUNT).alias("revenue"))
+        .unionByName(last.select(F.lit(None).cast("bigint").alias("order_count"), "revenue"))
+        .agg(F.max("order_count").alias("order_count"), F.max("revenue").alias("revenue"))
+        .withColumn("source", F.lit("running_revenue"))
     )
-    everything = Window.partitionBy()
-    is_ref = F.col("source") == "average_order_value"
-    ref_count = F.max(F.when(is_ref, F.col("order_count"))).over(everything)
-    ref_revenue = F.max(F.when(is_ref, F.col("revenue"))).over(everything)
-    agrees = F.when(
-        F.col("revenue").isNotNull() & ref_revenue.isNotNull() & F.col("order_count").isNotNull() & ref_count.isNotNull(),
-        (F.col("order_count") == ref_count) & (F.col("revenue") == ref_revenue),
+    totals = (
+        by_day.unionByName(total("customer_segment_kpis", segments, "orders"))
+        .unionByName(total("average_order_value", overall, "completed_orders"))
+        .unionByName(running_total)
     )
-    return stacked.select("source", "order_count", "revenue", agrees.alias("agrees")).orderBy("source")
+    four_rows = Window.partitionBy()
+    is_overall = F.col("source") == "average_order_value"
+    count = F.max(F.when(is_overall, F.col("order_count"))).over(four_rows)
+    revenue = F.max(F.when(is_overall, F.col("revenue"))).over(four_rows)
+    agrees = F.when((F.col("revenue") == revenue).isNotNull(), (F.col("revenue") == revenue) & (F.col("order_count") == count))
+    return totals.select("source", "order_count", "revenue", agrees.alias("agrees")).orderBy("source")
 
 
 def best_segments(segments: DataFrame, n: int = 1) -> DataFrame:

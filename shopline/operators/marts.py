@@ -3,8 +3,9 @@
 Line totals are aggregated per order before the order fact joins them, so the
 join sees one row per order on each side. Joins are left equi-joins that leave
 the physical choice to adaptive execution: the product catalog, of fixed size,
-is broadcast once its measured size is under the threshold, and a customer
-holding a large share of orders is split by the skew-join rule.
+is broadcast once its measured size is under the threshold. A customer holding a
+large share of orders is split by the skew-join rule if the customers come from
+a stored table, but not if the same plan still deduplicates them.
 """
 
 from __future__ import annotations
@@ -29,22 +30,6 @@ CUSTOMER_COLUMNS = (
 
 PRODUCT_COLUMNS = ("product_id", "sku", "product_name", "category", "brand", "unit_price", "active_flag")
 
-ORDER_FACT_COLUMNS = (
-    "order_id",
-    "customer_id",
-    "order_date",
-    "status",
-    "payment_method",
-    "shipping_city",
-    "customer_segment",
-    "order_item_rows",
-    "total_quantity",
-    "gross_order_amount",
-    "discount_amount",
-    "net_order_amount",
-)
-
-
 def dim_customers(stg_customers: DataFrame) -> DataFrame:
     """The ten business columns of the staged customers."""
     return stg_customers.select(*CUSTOMER_COLUMNS)
@@ -87,31 +72,39 @@ def order_item_rollup(stg_order_items: DataFrame) -> DataFrame:
     )
 
 
-def _sum_or_zero(c: str):
-    return F.coalesce(F.sum(c), F.lit(0))
-
-
-def fact_orders(stg_orders: DataFrame, stg_order_items: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each staged order with its line totals, its customer's segment and a net floored at zero."""
-    rollup = stg_order_items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("order_item_rows"),
-        _sum_or_zero("quantity").alias("total_quantity"),
-        _sum_or_zero("gross_item_amount").alias("gross_order_amount"),
-    )
-    segments = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "customer_segment")
-    joined = stg_orders.join(rollup, "order_id", "left").join(segments, "customer_id", "left")
+def order_amounts(stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFrame:
+    """Each staged order with its line totals and a net floored at zero; reads no customers."""
+    rollup = order_item_rollup(stg_order_items.where(F.col("order_id").isNotNull()))
     gross = F.coalesce(F.col("gross_order_amount"), F.lit(0)).cast(AMOUNT)
-    return joined.select(
+    return stg_orders.join(rollup, "order_id", "left").select(
         "order_id",
         "customer_id",
         "order_date",
         "status",
         "payment_method",
         "shipping_city",
-        "customer_segment",
         F.coalesce(F.col("order_item_rows"), F.lit(0)).cast("bigint").alias("order_item_rows"),
         F.coalesce(F.col("total_quantity"), F.lit(0)).cast(QUANTITY).alias("total_quantity"),
         gross.alias("gross_order_amount"),
         "discount_amount",
         net_amount(gross, F.col("discount_amount")).alias("net_order_amount"),
     )
+
+
+def fact_orders(stg_orders: DataFrame, stg_order_items: DataFrame, customers: DataFrame) -> DataFrame:
+    """The order amounts with the segment of each order's customer."""
+    segments = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "customer_segment")
+    return order_amounts(stg_orders, stg_order_items).join(segments, "customer_id", "left").select(
+        "order_id",
+        "customer_id",
+        "order_date",
+        "status",
+        "payment_method",
+        "shipping_city",
+        "customer_segment",
+        "order_item_rows",
+        "total_quantity",
+        "gross_order_amount",
+        "discount_amount",
+        "net_order_amount",
+    )

@@ -169,6 +169,13 @@ class RetailModels:
             ),
         )
 
+    @cached_property
+    def order_amounts(self) -> DataFrame:
+        """The order fact without segments, so without reading customers; a stored fact serves as it is."""
+        if "fact_orders" in self.stored or self._reused("fact_orders"):
+            return self.fact_orders
+        return marts.order_amounts(self.stg_orders, self.stg_order_items)
+
     @cached_property
     def order_item_rollup(self) -> DataFrame:
         return marts.order_item_rollup(self.stg_order_items)
@@ -176,7 +183,7 @@ class RetailModels:
     # KPIs ------------------------------------------------------------------
     @cached_property
     def revenue_by_day(self) -> DataFrame:
-        return kpis.revenue_by_day(self.fact_orders)
+        return kpis.revenue_by_day(self.order_amounts)
 
     @cached_property
     def product_revenue(self) -> DataFrame:
@@ -188,7 +195,7 @@ class RetailModels:
 
     @cached_property
     def average_order_value(self) -> DataFrame:
-        return kpis.average_order_value(self.fact_orders)
+        return kpis.average_order_value(self.order_amounts)
 
     @cached_property
     def running_revenue(self) -> DataFrame:

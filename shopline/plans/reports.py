@@ -119,7 +119,9 @@ def best_customer_segment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_reconciliation(models(spark, source_dir).fact_orders)
+    """The totals of the four revenue reports side by side, over an order fact stored once."""
+    m = models(spark, source_dir, reuse=("fact_orders",))
+    return kpis.kpi_reconciliation(m.revenue_by_day, m.running_revenue, m.customer_segment_kpis, m.average_order_value)
 
 
 # events ---------------------------------------------------------------------
@@ -129,12 +131,12 @@ def customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_behavior_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     m = models(spark, source_dir)
-    return events.segment_behavior_revenue(m.customer_behavior, m.fact_orders, fan_out=True)
+    return events.segment_behavior_revenue(m.customer_behavior, m.order_amounts, fan_out=True)
 
 
 def segment_behavior_revenue_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     m = models(spark, source_dir)
-    return events.segment_behavior_revenue(m.customer_behavior, m.fact_orders, fan_out=False)
+    return events.segment_behavior_revenue(m.customer_behavior, m.order_amounts, fan_out=False)
 
 
 def earliest_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -57,6 +57,17 @@ def test_items_flatten_only_arrays(spark):
     ]
 
 
+def test_json_numbers_keep_their_value_and_strings_are_not_parsed(spark):
+    payloads = [
+        '{"event_id": "E1", "items": [{"unit_price": 12345678.9}, {"unit_price": 0.0005}, {"unit_price": 99999999.99}]}',
+        '{"event_id": "E2", "items": "[{\\"product_id\\": \\"P1\\"}]", "context": "{\\"utm_source\\": \\"mail\\"}"}',
+    ]
+    raw = events_raw(spark, payloads)
+    assert [(r["event_id"], r["unit_price"]) for r in events.stg_event_items(raw).orderBy("item_index").collect()] == [
+        ("E1", Decimal("12345678.90")), ("E1", Decimal("0.00")), ("E1", Decimal("99999999.99"))]
+    assert [(r["event_id"], r["utm_source"]) for r in events.stg_events(raw).orderBy("event_id").collect()] == [("E1", None), ("E2", None)]
+
+
 def _dim(spark, rows):
     raw = spark.createDataFrame(
         [(cid, "ann", "lee", "a@b.com", "lyon", "FR", seg, "2024-01-01", "yes", T, "customers/c.csv") for cid, seg in rows],

@@ -53,6 +53,39 @@ def test_revenue_reports_agree(spark, data_dir):
         assert len(rows) == 4 and all(r["agrees"] for r in rows)
 
 
+def _order_fact(spark, rows):
+    return spark.createDataFrame(
+        rows, "order_date date, status string, customer_segment string, customer_id string, net_order_amount decimal(38,2)")
+
+
+def _reports(fact):
+    daily = kpis.revenue_by_day(fact)
+    return {"daily": daily, "running": kpis.running_revenue(daily), "segments": kpis.customer_segment_kpis(fact),
+            "overall": kpis.average_order_value(fact)}
+
+
+def test_reconciliation_finds_a_damaged_report(spark):
+    day = dt.date(2026, 1, 1)
+    fact = _order_fact(spark, [(day, "shipped", "Gold", "C1", Decimal(5)), (None, "shipped", None, "C2", Decimal(7)),
+                               (day, "cancelled", "Gold", "C1", Decimal(9))])
+    right = _reports(fact)
+    assert [tuple(r) for r in kpis.kpi_reconciliation(**right).collect()] == [
+        (s, 2, Decimal(12), True) for s in ("average_order_value", "customer_segment_kpis", "revenue_by_day", "running_revenue")]
+    # the damage is made up for the test: one report misses its rows without a date or segment
+    damaged = right | {"segments": right["segments"].where("customer_segment <> 'Unknown'")}
+    assert [r["agrees"] for r in kpis.kpi_reconciliation(**damaged).collect()] == [True, False, True, True]
+
+
+def test_reconciliation_without_orders_has_four_rows(spark):
+    rows = kpis.kpi_reconciliation(**_reports(_order_fact(spark, []))).collect()
+    assert [(r["order_count"], r["revenue"], r["agrees"]) for r in rows] == [(0, None, None)] * 4
+
+
+def test_daily_and_overall_revenue_read_no_customers(spark, data_dir):
+    for report in (reports.revenue_by_day, reports.average_order_value, reports.running_revenue):
+        assert not any("customers_raw" in f for f in report(spark, f"{data_dir}/sf0.001").inputFiles())
+
+
 @settings(max_examples=15, deadline=None)
 @given(
     st.lists(
