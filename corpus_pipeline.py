@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopline.llm.decontamination import find_benchmark
 from shopline.llm.near_duplicates import drop_near_duplicates
@@ -35,9 +34,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without the passages that earlier ones have. A character that a cut would split goes too, and null texts become empty."""
+    """The documents without the passages that earlier ones have. Null texts become empty.
+
+    A character that a cut splits goes too, and with it any replacement characters (U+FFFD) of that text.
+    """
     cut = remove_repeats(docs, PASSAGE_BYTES)
-    text = F.udf(lambda kept: bytes(kept).decode(errors="ignore"), T.StringType(), useArrow=True)("kept")
+    kept = F.col("kept").cast("string")
+    # built-in functions, as a Python UDF here would take a second Python process for every running task
+    text = F.when(F.is_valid_utf8(kept), kept).otherwise(F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
