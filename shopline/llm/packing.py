@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -11,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopline.llm.textbytes import PUNCTUATION, WHITE_SPACE, Spans, groups, slices, spread, text_bytes, words
+from shopline.llm.textbytes import PUNCTUATION, WHITE_SPACE, Spans, slices, spread, text_bytes, words
 from shopline.session import shared_folder
 
 SEQUENCE = 2048
@@ -19,7 +21,10 @@ END_ID = 1
 OPEN_WINDOWS = 64
 #: Partitions whose leftovers are merged in one task.
 MERGED = 64
-_CACHED_WORDS = 1 << 19
+#: Words that a process remembers, and the ids it keeps of each; a longer one is encoded anew in every slice.
+REMEMBERED = 1 << 19
+_IDS = 8
+_SLICE = 1 << 20
 _LETTERS_OR_DIGITS = ~PUNCTUATION & (np.arange(256) < 128)
 _MARKS = PUNCTUATION & ~WHITE_SPACE
 
@@ -28,67 +33,88 @@ class Encoder:
     """Token ids of many texts, by a tokenizer file of the tokenizers library.
 
     For tokenizers that lower-case their input, drop white space and never join a
-    letter or digit with a mark after it. Texts repeat most of their words, so each different word is encoded once and
-    remembered; the memory is emptied when it holds half a million words.
+    letter or digit with a mark after it. Texts repeat most of their words, so a
+    word's ids are remembered in tables of fixed size, where a new word takes the
+    place of an old one. Texts that may hold a special token go to the tokenizer as they are.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each thread of its own would keep a heap
         from tokenizers import Tokenizer
 
-        self.whole = Tokenizer.from_file(path)
-        self.bare = Tokenizer.from_file(path)  # for words of a-z, which the other steps leave as they are
-        self.bare.normalizer = self.bare.pre_tokenizer = None
-        self.special = [t.content.encode() for t in self.whole.get_added_tokens_decoder().values()]
-        self.forget()
-
-    def forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids, self.cuts = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.keys, self.sizes = np.zeros(REMEMBERED, np.uint64), np.full(REMEMBERED, -1, np.int8)
+        self.ids = np.zeros((REMEMBERED, _IDS), np.uint32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the n + 1 offsets between them."""
-        starts, ends, _, cuts = words(data, offsets, WHITE_SPACE)
-        raw = data.tobytes()
+        raw = data.tobytes().lower()
         if not any(token in raw for token in self.special):
-            between = np.zeros(len(data) + 1, dtype=bool)
-            between[1:-1] = _LETTERS_OR_DIGITS[data[:-1]] & _MARKS[data[1:]]
-            between[offsets] = False
-            between = np.flatnonzero(between)
-            starts, ends = np.sort(np.concatenate((starts, between))), np.sort(np.concatenate((ends, between)))
-            cuts = np.searchsorted(starts, offsets)
+            return self._by_words(data, offsets)
+        found = []
+        for a, b in zip(offsets.tolist(), offsets[1:].tolist()):
+            if any(raw.find(token, a, b) >= 0 for token in self.special):
+                text = data[a:b].tobytes().decode()
+                found.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32))
+            else:
+                found.append(self._by_words(data[a:b], np.array([0, b - a]))[0])
+        return np.concatenate(found), np.cumsum([0, *map(len, found)])
+
+    def _by_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends, _, _ = words(data, offsets, WHITE_SPACE)
+        between = np.zeros(len(data) + 1, dtype=bool)
+        between[1:-1] = _LETTERS_OR_DIGITS[data[:-1]] & _MARKS[data[1:]]
+        between[offsets] = False
+        between = np.flatnonzero(between)
+        starts, ends = np.sort(np.concatenate((starts, between))), np.sort(np.concatenate((ends, between)))
         keys = Spans(data, lower=True).hash(starts, ends)
-        order = np.argsort(keys)
-        first = groups(keys[order])
-        which = np.empty(len(keys), dtype=np.int64)
-        which[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
-        different = keys[order][first].tolist()
-        if len(self.place) + len(different) > _CACHED_WORDS:
-            self.forget()
-        place = self.place
-        new = [i for i, key in enumerate(different) if key not in place]
-        if new:
-            at = order[first[new]]
-            self._learn([different[i] for i in new], [raw[a:b].lower() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
-        at = np.array([place[key] for key in different], dtype=np.int64)[which] if len(keys) else which
-        size = self.cuts[at + 1] - self.cuts[at]
-        total = np.concatenate(([0], np.cumsum(size)))
-        return self.ids[spread(self.cuts[at], size)], total[cuts]
-
-    def _learn(self, keys: list[int], found: list[bytes]) -> None:
-        bare = [i for i, word in enumerate(found) if word.isalpha()]  # bytes: a-z only
-        rest = [i for i, word in enumerate(found) if not word.isalpha()]
-        for tokenizer, part in ((self.bare, bare), (self.whole, rest)):
-            ids = [e.ids for e in tokenizer.encode_batch_fast([found[i].decode() for i in part], add_special_tokens=False)]
-            n, used = len(self.place), int(self.cuts[len(self.place)])
-            ends = used + np.cumsum([len(x) for x in ids], dtype=np.int64)
-            end = int(ends[-1]) if len(ends) else used
-            while len(self.ids) < end:
-                self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-            while len(self.cuts) < n + len(part) + 1:
-                self.cuts = np.concatenate((self.cuts, np.zeros_like(self.cuts)))
-            self.ids[used:end] = [x for own in ids for x in own]
-            self.cuts[n + 1 : n + len(part) + 1] = ends
-            self.place.update(zip((keys[i] for i in part), range(n, n + len(part))))
+        different, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        place = (different & np.uint64(REMEMBERED - 1)).astype(np.int64)
+        known = (self.keys[place] == different) & (self.sizes[place] >= 0)
+        new = first[~known]
+        own, sizes = self._by_tokenizer([data[a:b].tobytes().decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+
+        # the remembered words' ids, then the new ones'
+        size = np.empty(len(different), np.int64)
+        size[known], size[~known] = self.sizes[place[known]], sizes
+        table = self.ids[place[known]]
+        flat = np.concatenate((table[np.arange(_IDS) < size[known][:, None]], own))
+        at = np.empty(len(different), np.int64)
+        at[known] = np.cumsum(size[known]) - size[known]
+        begins = np.cumsum(sizes) - sizes
+        at[~known] = begins + int(size[known].sum())
+
+        short = sizes <= _IDS
+        slots = place[~known][short]
+        rows = np.zeros((len(slots), _IDS), np.uint32)
+        rows[np.arange(_IDS) < sizes[short][:, None]] = own[spread(begins[short], sizes[short])]
+        slots, last = np.unique(slots, return_index=True)
+        self.keys[slots], self.sizes[slots], self.ids[slots] = different[~known][short][last], sizes[short][last], rows[last]
+
+        total = np.concatenate(([0], np.cumsum(size[which])))
+        return flat[spread(at[which], size[which])], total[np.searchsorted(starts, offsets)]
+
+    def _by_tokenizer(self, found: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids: list[list[int]] = [[]] * len(found)
+        plain = np.array([word.isascii() and word.isalpha() for word in found], bool)
+        for which, steps in ((~plain, self.steps), (plain, (None, None))):  # a-z pass the first steps unchanged
+            self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = steps
+            which = np.flatnonzero(which).tolist()
+            for i in range(0, len(which), 1024):
+                part = which[i : i + 1024]
+                words_ = [found[k].lower() if steps[0] is None else found[k] for k in part]
+                for k, encoding in zip(part, self.tokenizer.encode_batch_fast(words_, add_special_tokens=False)):
+                    ids[k] = encoding.ids
+        self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = self.steps
+        return np.array([x for own in ids for x in own], np.uint32), np.array([len(own) for own in ids], np.int64)
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """The one encoder of a process, which serves all its tasks."""
+    return Encoder(path)
 
 
 class Packer:
@@ -152,9 +178,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, with_ids: bool = True)
     shared_folder(documents.sparkSession)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer, open_windows = Encoder(tokenizer), Packer(), {}
+        encoder, packer, open_windows = _encoder(tokenizer), Packer(), {}
         base = TaskContext.get().partitionId() << 32
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SLICE):
             ids, cuts = encoder.encode(*text_bytes(batch.column("text")))
             closed = []
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), cuts.tolist(), cuts[1:].tolist()):
