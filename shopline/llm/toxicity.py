@@ -25,8 +25,8 @@ HIDDEN, INPUTS = 8, 16
 #: Rows of the table of vectors, picked by hash.
 VECTORS = 1 << 15
 CHAR_GRAMS = (4,)
-#: Training takes at most this many texts of each label, of at most so many bytes, in the order of a hash.
-TRAIN_TEXTS, TRAIN_BYTES = 1200, 3000
+#: Training takes at most this many texts of each label, in the order of a hash, and of each at most so many characters in a row.
+TRAIN_TEXTS, TRAIN_CHARS = 1200, 12000
 EPOCHS = 4
 
 
@@ -270,11 +270,14 @@ def _text_logits(net: Network, texts: int, which: np.ndarray, cuts: np.ndarray,
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Network:
-    """A network for the labelled documents: a bounded sample of them, of 1,200 toxic and 1,200 other texts of up to
-    3,000 bytes, is collected and learned on the driver. Rows without id, label or text teach nothing."""
+    """A network for the labelled documents: a bounded sample of them, of 1,200 toxic and 1,200 other texts of any length,
+    is collected and learned on the driver. A text of over 12,000 characters teaches by a stretch of so many, drawn by a
+    hash. Rows without id, label or text teach nothing."""
     wanted = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").distinct()
-    texts = documents.select("doc_id", "text").where(F.octet_length("text") <= TRAIN_BYTES)
-    both = texts.join(wanted, "doc_id").select("text", "toxic", F.xxhash64("doc_id").alias("draw"))
+    draw = F.xxhash64("doc_id")
+    start = F.pmod(draw, F.greatest(F.length("text") - TRAIN_CHARS, F.lit(0)) + 1) + 1
+    texts = documents.where("text is not null").select("doc_id", F.substr("text", start.cast("int"), F.lit(TRAIN_CHARS)).alias("text"))
+    both = texts.join(wanted, "doc_id").select("text", "toxic", draw.alias("draw"))
     picked = [both.where(which).orderBy("draw", "text").limit(TRAIN_TEXTS) for which in ("toxic = 1", "toxic = 0")]
     rows = picked[0].unionByName(picked[1]).toArrow()
     return train_network(rows["text"], rows["toxic"].to_numpy() == 1)
