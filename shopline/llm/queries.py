@@ -14,6 +14,7 @@ from shopline.llm.near_duplicates import near_duplicates
 from shopline.llm.ngram_scores import score_texts
 from shopline.llm.packing import pack_documents
 from shopline.llm.quality import filter_quality
+from shopline.llm.repeated_lines import drop_repeated_lines
 from shopline.llm.repeats import remove_repeats
 from shopline.llm.toxicity import fit_toxicity, score_toxicity
 from shopline.llm.vector_links import vector_links
@@ -92,3 +93,9 @@ def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold benchmark items."""
     return find_benchmark(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without the lines that at least five have; the last document with a line keeps it."""
+    cut = drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
