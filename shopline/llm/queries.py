@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopline.llm.chats import maximal_conversations
+from shopline.llm.collocations import collocations
 from shopline.llm.decontamination import find_benchmark
 from shopline.llm.licenses import notice_templates, scan_licenses
 from shopline.llm.near_duplicates import near_duplicates
@@ -99,3 +100,8 @@ def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the lines that at least five have; the last document with a line keeps it."""
     cut = drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"))
