@@ -23,3 +23,17 @@ def with_json_fields(df: DataFrame, doc: str, names: Sequence[str], keep: Sequen
     for every field.
     """
     return df.select(*keep, F.json_tuple(F.col(doc), *names).alias(*names))
+
+
+# Everything up to the next number outside strings, then the number.
+_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def numbers_as_text(doc: Column, fields: Sequence[str]) -> Column:
+    """The JSON document with its numbers in quotes if one of ``fields`` holds a number.
+
+    A parser that reads a number into a text field writes it anew (``12.50`` as
+    ``12.5``); in quotes it stays as it was written. Other documents stay as they are.
+    """
+    holds_number = doc.rlike(f'"({"|".join(fields)})"\\s*:\\s*[-0-9]')
+    return F.when(holds_number, F.regexp_replace(doc, _NUMBER, '$1"$2"')).otherwise(doc)

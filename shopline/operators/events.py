@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from shopline.functions import AMOUNT, parse_money, parse_quantity, safe_timestamp_ntz
 from shopline.functions.cleaning import JSON_NUMBER_PATTERN
-from shopline.functions.json_fields import with_json_fields
-from shopline.operators.kpis import completed
+from shopline.functions.json_fields import numbers_as_text, with_json_fields
+from shopline.operators.kpis import average, completed, revenue_orders
 
 EVENT_FIELDS = (
     "event_id",
@@ -36,11 +36,12 @@ ITEM_FIELDS = ("product_id", "quantity", "unit_price")
 def stg_events(events_raw: DataFrame) -> DataFrame:
     """Eleven fields of each event document, two from the nested context; payload kept.
 
-    Strings are taken as they are: no trimming, case folding or dedup.
+    Strings are taken as they are: no trimming, case folding or dedup. A number is taken as it is written.
     """
     lineage = ("event_payload", "loaded_at", "source_file")
     schema = ", ".join(f"{f} string" for f in EVENT_FIELDS) + ", context struct<utm_source: string, campaign: string>"
-    fields = events_raw.select(F.from_json("event_payload", schema).alias("event"), *lineage)
+    doc = numbers_as_text(F.col("event_payload"), (*EVENT_FIELDS, "utm_source", "campaign"))
+    fields = events_raw.select(F.from_json(doc, schema).alias("event"), *lineage)
     return fields.select("event.*", *lineage).select(
         "event_id",
         safe_timestamp_ntz(F.col("event_timestamp")).alias("event_timestamp"),
@@ -66,7 +67,8 @@ def stg_event_items(events_raw: DataFrame) -> DataFrame:
     Quantity and price may be numbers or numeric text; other values are NULL.
     """
     schema = "event_id string, customer_id string, event_type string, items array<string>"
-    exploded = events_raw.select(F.from_json("event_payload", schema).alias("event")).select("event.*").select(
+    doc = numbers_as_text(F.col("event_payload"), ("event_id", "customer_id", "event_type", "product_id"))
+    exploded = events_raw.select(F.from_json(doc, schema).alias("event")).select("event.*").select(
         "event_id",
         "customer_id",
         "event_type",
@@ -172,3 +174,21 @@ def first_event_items(items: DataFrame, n: int = 20) -> DataFrame:
 def sample_event_payloads(events_raw: DataFrame, n: int = 5) -> DataFrame:
     """Any n raw payloads, unchanged, to look at the document shape."""
     return events_raw.select("event_payload").limit(n)
+
+
+def campaign_revenue(stg_events: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Completed orders and their revenue per marketing source and campaign of the purchases that name them.
+
+    However often a purchase was sent, an order counts once for each pair. An
+    order under several pairs counts in full for each.
+    """
+    named = stg_events.where((F.col("event_type") == "purchase") & F.col("order_id").isNotNull())
+    orders = revenue_orders(fact_orders).select("order_id", "net_order_amount")
+    return (
+        named.select("order_id", "utm_source", "campaign")
+        .distinct()
+        .join(orders, "order_id")
+        .groupBy("utm_source", "campaign")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("net_order_amount").cast(AMOUNT).alias("revenue"))
+        .withColumn("average_order_value", average(F.col("revenue"), F.col("orders")))
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopline.functions.clock import local_timestamp
@@ -30,17 +30,15 @@ def query_history(
     """One user's queries on one warehouse that ended in the last ``hours``, newest start first.
 
     The log holds a query once while running and again once finished, and
-    overlapping exports repeat rows. A query that ended has a finished row,
-    and that row is the one a query is reduced to; so the end-time window is
-    applied first, on finished rows only, and the survivors are reduced to one
-    row per query_id.
+    overlapping exports repeat rows. Every query is first reduced to its latest
+    row, over all users and warehouses, and only that row is looked at. Queries
+    without any row that would pass are left out before that, so few rows are sorted.
     """
     now_ts = _ts(now)
     start = F.timestamp_add("HOUR", F.lit(-hours), now_ts)
-    finished = query_log.where(
+    wanted = (
         (F.col("user_name") == user)
         & (F.col("warehouse_name") == warehouse)
-        & F.col("end_time").isNotNull()
         & (F.col("end_time") >= start)
         & (F.col("end_time") <= now_ts)
     )
@@ -54,12 +52,13 @@ def query_history(
         "rows_produced",
         "query_text",
     ]
-    # Only the reported columns are read; repeats of a query keep its latest finished row.
-    latest = Window.partitionBy("query_id").orderBy(F.desc("end_time"), *[F.asc_nulls_first(c) for c in reported])
+    possible = query_log.where(wanted).select("query_id").distinct()
+    latest = Window.partitionBy("query_id").orderBy(F.desc_nulls_last("end_time"), *[F.asc_nulls_first(c) for c in ("user_name", *reported)])
     one_per_query = (
-        finished.select("query_id", "end_time", *reported)
+        query_log.select("query_id", "end_time", "user_name", *reported)
+        .join(possible, "query_id", "left_semi")
         .withColumn("_row", F.row_number().over(latest))
-        .where(F.col("_row") == 1)
+        .where((F.col("_row") == 1) & wanted)
     )
     return (
         one_per_query.orderBy(F.desc_nulls_last("start_time"), F.asc_nulls_last("query_id"))
@@ -148,3 +147,46 @@ def heaviest_queries(query_log: DataFrame, n: int = 10) -> DataFrame:
             "bytes_scanned",
         )
     )
+
+
+def _hours(start: str, end: str) -> Column:
+    """The full hours that a span of time touches."""
+    first, last = F.date_trunc("hour", start), F.date_trunc("hour", end)
+    return F.explode(F.sequence(first.cast("timestamp_ntz"), last.cast("timestamp_ntz"), F.expr("interval 1 hour"))).alias("hour")
+
+
+def credits_by_user(query_log: DataFrame, metering: DataFrame) -> DataFrame:
+    """Each warehouse's credits, shared among the users whose queries ran when they were used.
+
+    The credits of a metered span go to the queries that ran on the warehouse
+    within it, in proportion to their time there; a span without any goes to
+    the NULL user. A query counts once, by its row with the latest end, and not at all while it has none.
+
+    Both sides are cut into hours and joined on warehouse and hour, so a query
+    meets only the spans it can overlap, not the whole history.
+    """
+    queries = query_log.groupBy("query_id").agg(
+        F.max(F.struct("end_time", "start_time", "warehouse_name", "user_name")).alias("latest")
+    )
+    queries = queries.where("latest.end_time > latest.start_time").select(
+        "query_id", "latest.warehouse_name", "latest.user_name", F.col("latest.start_time").alias("began"), F.col("latest.end_time").alias("ended")
+    )
+    span = ["warehouse_name", "start_time", "end_time"]
+    metered = metering.groupBy(*span).agg(F.max("credits_used").alias("credits_used"))  # rows of one span are copies
+    ran = queries.select("*", _hours("began", "ended")).join(metered.select(*span, _hours("start_time", "end_time")), ["warehouse_name", "hour"])
+    overlap = F.timestamp_diff(
+        "MICROSECOND",
+        F.greatest("began", "start_time", "hour"),
+        F.least("ended", "end_time", F.timestamp_add("HOUR", F.lit(1), F.col("hour"))),
+    )
+    ran = ran.withColumn("time", overlap).where("time > 0")
+    by_user = ran.groupBy(*span, "user_name").agg(F.sum("time").alias("time"))
+    total = by_user.groupBy(*span).agg(F.sum("time").alias("total"))
+    shares = metered.join(total, span, "left").join(by_user, span, "left").select(
+        "warehouse_name", "user_name", (F.col("credits_used") * F.coalesce(F.col("time") / F.col("total"), F.lit(1.0))).alias("credits")
+    )
+    counts = ran.groupBy("warehouse_name", "user_name").agg(F.count_distinct("query_id").alias("queries"))
+    credits = shares.groupBy("warehouse_name", "user_name").agg(F.sum("credits").alias("credits"))
+    return credits.join(counts, ["warehouse_name", "user_name"], "left").select(
+        "warehouse_name", "user_name", F.coalesce("queries", F.lit(0)).cast("bigint").alias("queries"), "credits"
+    )

@@ -206,6 +206,10 @@ class RetailModels:
     def customer_behavior(self) -> DataFrame:
         return events.customer_behavior(self.dim_customers, self.stg_events)
 
+    @cached_property
+    def campaign_revenue(self) -> DataFrame:
+        return events.campaign_revenue(self.stg_events, self.order_amounts)
+
     # quality ---------------------------------------------------------------
     def quality_inputs(self) -> Mapping[str, DataFrame]:
         """The rules' inputs by name, built on first use."""

@@ -210,6 +210,11 @@ def quality_issue_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def campaign_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by marketing source and campaign."""
+    return models(spark, source_dir).campaign_revenue
+
+
 # usage ------------------------------------------------------------------------
 def query_history(spark: SparkSession, source_dir: str) -> DataFrame:
     log = RawTables(spark, source_dir)["query_log"]
@@ -226,6 +231,12 @@ def compute_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return usage.compute_usage(metering, SHARED_WAREHOUSE, REPORT_TIME, days=2)
 
 
+def credits_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each user's queries cost on each warehouse, and what idle hours cost."""
+    tables = RawTables(spark, source_dir)
+    return usage.credits_by_user(tables["query_log"], tables["warehouse_metering"])
+
+
 def task_run_history(spark: SparkSession, source_dir: str) -> DataFrame:
     runs = RawTables(spark, source_dir)["task_runs"]
     return usage.task_run_history(runs, AUDIT_TASK, n=10)

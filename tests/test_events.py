@@ -34,6 +34,26 @@ def test_fields_are_taken_as_written(spark):
     assert len(rows) == 3
 
 
+def test_numbers_are_taken_as_written(spark):
+    payload = r'{"event_id": 12.50, "page": "a \"5\" b: 7.10, c", "session_id": 1e2, "order_id": -0.0, "context": {"campaign": 1.0}, "items": [{"product_id": 7.10, "quantity": 2, "unit_price": 3.50}]}'
+    row = events.stg_events(events_raw(spark, [payload])).first()
+    assert (row["event_id"], row["session_id"], row["order_id"], row["campaign"], row["page"]) == ("12.50", "1e2", "-0.0", "1.0", 'a "5" b: 7.10, c')
+    assert row["raw_event_payload"] == payload
+    item = events.stg_event_items(events_raw(spark, [payload])).first()
+    assert (item["event_id"], item["product_id"], item["quantity"], item["unit_price"]) == ("12.50", "7.10", Decimal(2), Decimal("3.50"))
+
+
+def test_an_order_counts_once_for_each_campaign(spark):
+    purchase = lambda order, source, kind="purchase": json.dumps({"event_type": kind, "order_id": order, "context": {"utm_source": source, "campaign": "c"}})
+    payloads = [purchase("O1", "mail"), purchase("O1", "mail"), purchase("O1", None), purchase("O2", "mail"), purchase("O3", "mail"),
+                purchase("O4", "mail", "Purchase"), purchase(None, "mail"), purchase("O9", "web")]
+    orders = spark.createDataFrame([("O1", "shipped", Decimal("10.00")), ("O2", "delivered", Decimal("5.01")), ("O3", "cancelled", Decimal(7)), ("O4", "shipped", Decimal(1)),
+                                    (None, "shipped", Decimal(1))], "order_id string, status string, net_order_amount decimal(38,2)")
+    found = {(r["utm_source"], r["orders"], r["revenue"], r["average_order_value"])
+             for r in events.campaign_revenue(events.stg_events(events_raw(spark, payloads)), orders).collect()}
+    assert found == {("mail", 2, Decimal("15.01"), Decimal("7.505")), (None, 1, Decimal("10.00"), Decimal("10"))}
+
+
 def test_items_flatten_only_arrays(spark):
     payloads = [
         json.dumps({"event_id": "E1", "items": [{"product_id": "P1", "quantity": 2, "unit_price": 3.5},

@@ -36,6 +36,32 @@ def test_query_history_prefers_finished_rows_and_limits(spark):
     assert len(usage.query_history(log, "ETL", "WH", NOW, n=1).collect()) == 1
 
 
+def query_rows(spark, rows):
+    """A query log of (query, user, warehouse, start, end), made up for the test."""
+    return spark.createDataFrame(
+        [(*r, "SUCCESS", 10, 10, 5, "select 1", "SELECT") for r in rows],
+        "query_id string, user_name string, warehouse_name string, start_time timestamp_ntz, end_time timestamp_ntz, execution_status string, "
+        "total_elapsed_time long, bytes_scanned long, rows_produced long, query_text string, query_type string")
+
+
+def test_a_query_counts_by_its_latest_row_alone(spark):
+    at = lambda h: dt.datetime(2026, 4, 8, h)
+    log = query_rows(spark, [("late", "ETL", "WH", at(10), at(11)), ("late", "ETL", "WH", at(10), at(17)),
+                             ("moved", "ETL", "WH", at(10), at(11)), ("moved", "BOB", "WH", at(10), at(12)), ("fine", "ETL", "WH", at(9), at(12))])
+    assert [r["start_time"] for r in usage.query_history(log, "ETL", "WH", NOW).collect()] == [at(9)]
+
+
+def test_credits_are_shared_by_running_time(spark):
+    at = lambda h, m=0: dt.datetime(2026, 4, 8, h, m)
+    log = query_rows(spark, [("long", "ann", "WH", at(9, 30), at(11, 15)), ("long", "ann", "WH", at(9, 30), None), ("half", "bob", "WH", at(10), at(10, 30)),
+                             ("half", "bob", "WH", at(10), at(10, 30)), ("instant", "eve", "WH", at(9), at(9)), ("open", "eve", "WH", at(9), None),
+                             ("elsewhere", "bob", None, at(9), at(10)), ("unmetered", "eve", "WH", at(20), at(21))])
+    metering = spark.createDataFrame([(at(h), at(h + 1), w, c) for h, w, c in [(9, "WH", 1.0), (10, "WH", 3.0), (11, "WH", 4.0), (12, "WH", 5.0), (9, "B", 0.0)]],
+                                     "start_time timestamp_ntz, end_time timestamp_ntz, warehouse_name string, credits_used double")
+    found = {(r["warehouse_name"], r["user_name"]): (r["queries"], round(r["credits"], 9)) for r in usage.credits_by_user(log, metering).collect()}
+    assert found == {("WH", "ann"): (1, 7.0), ("WH", "bob"): (1, 1.0), ("WH", None): (0, 5.0), ("B", None): (0, 0.0)}
+
+
 def test_compute_usage_window(spark):
     hours = [dt.datetime(2026, 4, 6, 15), dt.datetime(2026, 4, 6, 16), dt.datetime(2026, 4, 8, 16), dt.datetime(2026, 4, 8, 17)]
     metering = spark.createDataFrame(
