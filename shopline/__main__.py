@@ -2,11 +2,20 @@
 
     python -m shopline report revenue_by_day /data/retail [--rows 50]
     python -m shopline run /landing [--loaded-at "2026-04-09 06:00:00"]
+    python -m shopline load /warehouse /landing
+    python -m shopline append /warehouse /landing
+    python -m shopline audit /warehouse
+    python -m shopline refresh /warehouse
 
 ``report`` prints a report computed from ``<folder>/<table>.parquet`` raw
 tables. ``run`` loads every landed file into a new warehouse under the
 session's shared folder (``spark.checkpoint.dir``), builds staging, marts and
 reports, and prints the rows of every produced table.
+
+The other commands work on a warehouse stored in a folder, each in a session of
+its own. ``load`` replaces the raw tables by every landed file and opens the
+order feed on first use, ``append`` adds the files not loaded yet, ``audit``
+audits the orders appended since the last audit, and ``refresh`` rebuilds the marts.
 """
 
 from __future__ import annotations
@@ -14,9 +23,10 @@ from __future__ import annotations
 import argparse
 
 from shopline.plans import reports
-from shopline.plans.pipeline import new_warehouse, run_pipeline
+from shopline.plans.incremental import audit_job_for, open_order_feed
+from shopline.plans.pipeline import MART_NAMES, new_warehouse, open_warehouse, raw_tables_of, refresh_marts_in, run_pipeline
 from shopline.session import build_session
-from shopline.sources.loads import load_raw_tables
+from shopline.sources.loads import incremental_load, load_raw_tables
 from shopline.tables import RAW_TABLES
 
 
@@ -41,11 +51,34 @@ def main(argv: list[str] | None = None) -> None:
     run = commands.add_parser("run", help="load landed files and build every table")
     run.add_argument("landing")
     run.add_argument("--loaded-at", default=None)
+    for name, text in (("load", "replace a stored warehouse's raw tables by all landed files"), ("append", "add landed files not loaded yet"),
+                       ("audit", "audit appended orders once"), ("refresh", "rebuild the marts")):
+        command = commands.add_parser(name, help=text)
+        command.add_argument("warehouse")
+        if name in ("load", "append"):
+            command.add_argument("landing")
+            command.add_argument("--loaded-at", default=None)
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
     if args.command == "report":
         getattr(reports, args.name)(spark, args.tables).show(args.rows, truncate=False)
+    elif args.command == "load":
+        warehouse = open_warehouse(spark, args.warehouse)
+        load_raw_tables(spark, warehouse, args.landing, RAW_TABLES, args.loaded_at).show(truncate=False)
+        if not warehouse.log().where("event = 'feed opened'").limit(1).count():
+            open_order_feed(warehouse, args.loaded_at)
+    elif args.command == "append":
+        for table, rows in incremental_load(spark, open_warehouse(spark, args.warehouse), args.landing, RAW_TABLES, loaded_at=args.loaded_at).items():
+            print(f"{table}: {rows} rows appended")
+    elif args.command == "audit":
+        result = audit_job_for(open_warehouse(spark, args.warehouse)).run_once()
+        print(f"{result.state}: {result.rows} orders audited")
+    elif args.command == "refresh":
+        warehouse = open_warehouse(spark, args.warehouse)
+        refresh_marts_in(warehouse, raw_tables_of(warehouse)).show(truncate=False)
+        for mart in MART_NAMES:
+            warehouse.remove_expired("marts", mart)
     else:
         warehouse = new_warehouse(spark, "run")
         load_raw_tables(spark, warehouse, args.landing, RAW_TABLES, args.loaded_at)

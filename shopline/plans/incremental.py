@@ -7,9 +7,12 @@ first published there (the job needs a table folder it can watch).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopline.functions.clock import as_datetime
 from shopline.plans.pipeline import new_warehouse
 from shopline.streaming.order_feed import OrderAuditJob, appended_rows, pending_preview
 from shopline.tables import RawTables
@@ -29,9 +32,21 @@ def pending_order_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return pending_preview(appended_rows(RawTables(spark, source_dir).orders, FEED_OPENED_AT), 20)
 
 
-def audit_job_for(warehouse: Warehouse, opened_at: str = FEED_OPENED_AT) -> OrderAuditJob:
-    """The audit job over a warehouse's raw orders, reading its current raw order lines per batch."""
+def open_order_feed(warehouse: Warehouse, opened_at: dt.datetime | str | None = None) -> None:
+    """Record in the warehouse that rows loaded after this moment are the order feed's changes."""
+    warehouse.record("feed opened", [("raw", "orders_raw", as_datetime(opened_at).isoformat(sep=" "))])
+
+
+def audit_job_for(warehouse: Warehouse, opened_at: str | None = None) -> OrderAuditJob:
+    """The audit job over a warehouse's raw orders, reading its current raw order lines per batch.
+
+    The feed is open since ``opened_at``, or else since the moment recorded in the warehouse.
+    """
     spark = warehouse.spark
+    if opened_at is None:
+        opened_at = warehouse.log().where("event = 'feed opened'").agg(F.max_by("value", "entry")).first()[0]
+        if opened_at is None:
+            raise LookupError(f"no order feed was opened in the warehouse under {warehouse.root}")
     return OrderAuditJob(
         spark,
         warehouse.location("raw", "orders_raw"),
@@ -51,7 +66,7 @@ def _warehouse_with_raw_orders(spark: SparkSession, source_dir: str) -> Warehous
 def order_increment_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the audit job once over the raw orders and return the audit table."""
     wh = _warehouse_with_raw_orders(spark, source_dir)
-    job = audit_job_for(wh)
+    job = audit_job_for(wh, FEED_OPENED_AT)
     job.run_once()
     return job.audit_table()
 
@@ -59,7 +74,7 @@ def order_increment_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def pending_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pending rows seen by two peeks, then after one audit run."""
     wh = _warehouse_with_raw_orders(spark, source_dir)
-    job = audit_job_for(wh)
+    job = audit_job_for(wh, FEED_OPENED_AT)
     raw_orders = wh.table("raw", "orders_raw")
     first = job.pending(raw_orders).count()
     second = job.pending(raw_orders).count()
@@ -77,7 +92,7 @@ def order_audit_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
     as skipped; the log is the job's own record, oldest run first.
     """
     wh = _warehouse_with_raw_orders(spark, source_dir)
-    job = audit_job_for(wh)
+    job = audit_job_for(wh, FEED_OPENED_AT)
     job.run_once()
     job.run_once()
     return job.run_log().orderBy(F.asc("completed_time"))

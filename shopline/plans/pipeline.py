@@ -7,6 +7,7 @@ and published together, so a rebuild replaces and never appends.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from shopline.operators import staging
 from shopline.plans.models import RetailModels
 from shopline.plans.reports import models as raw_models
-from shopline.session import new_work_folder
+from shopline.session import new_work_folder, shared_folder
 from shopline.tables import RAW_TABLES
 from shopline.warehouse import Warehouse
 
@@ -40,6 +41,19 @@ def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, root, prefix=f"w{uuid.uuid4().hex[:8]}_")
 
 
+def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse stored in a folder, as earlier sessions left it; a new one if the folder has none.
+
+    Its catalog namespaces start with the folder's name.
+    """
+    name = re.sub(r"[^0-9a-z]+", "_", folder.rstrip("/").rsplit("/", 1)[-1].lower())
+    return Warehouse.open(spark, folder, prefix=f"{name}_")
+
+
+def raw_tables_of(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {name: warehouse.table("raw", name) for name in RAW_TABLES}
+
+
 def count_rows(frames: Mapping[str, DataFrame], name_column: str = "table_name") -> DataFrame:
     return staging.row_counts(frames, name_column)
 
@@ -57,8 +71,10 @@ def stored_models(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> RetailM
 
 
 def _write_one_mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    wh = new_warehouse(spark, "marts")
-    return wh.replace(getattr(raw_models(spark, source_dir), name), "marts", name)
+    wh = open_warehouse(spark, f"{shared_folder(spark)}/shopline-marts")
+    mart = wh.replace(getattr(raw_models(spark, source_dir), name), "marts", name)
+    wh.remove_expired("marts", name)
+    return mart
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:

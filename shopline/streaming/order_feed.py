@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from shopline.functions import clean_text, net_amount, safe_date
 from shopline.functions.clock import local_timestamp
 from shopline.operators.staging import order_discount, stg_order_items
+from shopline.session import shared_folder
 from shopline.tables import raw_schema
 
 AUDIT_COLUMNS = (
@@ -78,18 +79,33 @@ def appended_rows(raw_orders: DataFrame, opened_at: dt.datetime | str) -> DataFr
     return change_metadata(rows)
 
 
+def _with_file_version(raw_orders: DataFrame) -> DataFrame:
+    """The rows with ``file_version``, which tells apart files of one name: their checksum where the load took one, else their load time.
+
+    A full reload gives rows a new load time, but the same file keeps its checksum.
+    """
+    version = F.col("loaded_at").cast("string")
+    if "file_checksum" in raw_orders.columns:
+        version = F.coalesce("file_checksum", version)
+    return raw_orders.withColumn("file_version", version)
+
+
+def appended_with_version(raw_orders: DataFrame, opened_at: dt.datetime | str) -> DataFrame:
+    """The feed's rows as the audit job takes them: with the version of their file."""
+    rows = _with_file_version(raw_orders).where(F.col("loaded_at") > _ts(opened_at))
+    return change_metadata(rows.select(*RAW_ORDER_FIELDS, "loaded_at", "source_file", "file_version"))
+
+
 def pending_changes(raw_orders: DataFrame, opened_at: dt.datetime | str, audit: DataFrame | None) -> DataFrame:
     """Appended rows not yet consumed by the audit job; reading them consumes nothing.
 
     The job consumes whole files, and the audit table keeps each row's file
-    and load time, so a row is pending when its (source_file, loaded_at) has
-    no audit row.
+    and its version, so a row is pending when these have no audit row.
     """
-    rows = appended_rows(raw_orders, opened_at)
-    if audit is None:
-        return rows
-    done = audit.select("source_file", "loaded_at").distinct()
-    return rows.join(done, ["source_file", "loaded_at"], "left_anti")
+    rows = appended_with_version(raw_orders, opened_at)
+    if audit is not None:
+        rows = rows.join(audit.select("source_file", "file_version").distinct(), ["source_file", "file_version"], "left_anti")
+    return rows.drop("file_version").select(*RAW_ORDER_FIELDS, "loaded_at", "source_file", "stream_action", "stream_is_update")
 
 
 def pending_preview(pending: DataFrame, n: int = 20) -> DataFrame:
@@ -151,6 +167,7 @@ def audit_rows(new_orders: DataFrame, order_items_raw: DataFrame, processed_at:
         F.col("stream_is_update"),
         "loaded_at",
         "source_file",
+        "file_version",
     )
 
 
@@ -191,12 +208,18 @@ class OrderAuditJob:
         self._batch_ids: list[int] = []
 
     def _source(self) -> DataFrame:
-        schema = raw_schema("orders_raw")
+        schema = raw_schema("orders_raw").add("file_checksum", "string")  # null where the table has none
         stream = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(self.raw_orders_dir)
-        return appended_rows(stream, self.opened_at)
+        return appended_with_version(stream, self.opened_at)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Audit a batch's orders, but for files that earlier batches have audited, which come again after a full reload."""
         now = dt.datetime.now().replace(microsecond=0)
+        audit = self.audit()
+        if audit is not None:
+            shared_folder(self.spark)
+            done = audit.where(F.col("batch_id") != batch_id).select("source_file", "file_version").distinct().checkpoint()
+            batch = batch.join(done, ["source_file", "file_version"], "left_anti").select(*batch.columns)
         # The batch is read twice (its rows and its order ids); keep it rather than rescan the files.
         batch = batch.persist()
         try:

@@ -6,18 +6,34 @@ beside them and only then moves the table to it, so a failed write leaves the
 table exactly as it was and no plan ever overwrites the files it reads.
 Several tables can be written first and moved together (all or nothing).
 Appends add files to the current version.
+
+What is current is recorded in a log under the root, one file for each step, so
+a later session opens the warehouse as the last one left it. The log also tells
+when each version was replaced, and so when its data may go.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shopline.functions.clock import local_timestamp
 
 LAYERS = ("raw", "staging", "marts", "reports")
+RETENTION = dt.timedelta(days=1)
+
+_LOG = "entry bigint, event string, layer string, name string, value string, at timestamp_ntz"
+
+
+class RemovedVersionError(LookupError):
+    """A version of a table that was never there or is past retention."""
 
 
 class Warehouse:
@@ -27,6 +43,16 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._made: set[str] = set()
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, prefix: str = "") -> Warehouse:
+        """The warehouse stored under ``root``, with its tables in this session's catalog; an empty one if there is none."""
+        warehouse = cls(spark, root, prefix)
+        published = warehouse.log().where("event = 'published'").groupBy("layer", "name").agg(F.max_by("value", "entry").alias("path"))
+        for row in published.collect():
+            warehouse._point(row["layer"], row["name"], row["path"])
+        return warehouse
 
     # names -------------------------------------------------------------
     def namespace(self, layer: str) -> str:
@@ -45,6 +71,22 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}")
 
+    # the log -----------------------------------------------------------
+    def log(self) -> DataFrame:
+        """Every recorded step: ``entry`` (ascending), ``event``, ``layer``, ``name``, ``value`` and ``at``."""
+        try:
+            return self.spark.read.schema(_LOG).parquet(f"{self.root}/_log")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], _LOG)
+
+    def record(self, event: str, steps: Iterable[tuple[str, str, str]], at: dt.datetime | None = None) -> None:
+        """Add steps of (layer, name, value) to the log, all or none of them."""
+        at = at or dt.datetime.now()
+        rows = [(time.time_ns() + i, event, *step, at) for i, step in enumerate(steps)]
+        self.spark.createDataFrame(rows, _LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+
     # reads -------------------------------------------------------------
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
@@ -55,19 +97,49 @@ class Warehouse:
         ).collect()
         return rows[0]["data_type"]
 
+    def versions(self, layer: str, name: str) -> DataFrame:
+        """Every version of a table: ``path``, ``built_at``, ``replaced_at`` (NULL for the current one) and ``readable``."""
+        steps = self.log().where((F.col("layer") == layer) & (F.col("name") == name))
+        removed = steps.where("event = 'removed'").select(F.col("value").alias("path"), F.lit(False).alias("readable"))
+        following = Window.partitionBy("name").orderBy("entry")
+        built = steps.where("event = 'published'").select(
+            F.col("value").alias("path"), F.col("at").alias("built_at"), F.lead("at").over(following).alias("replaced_at"))
+        return built.join(removed, "path", "left").withColumn("readable", F.coalesce("readable", F.lit(True)))
+
+    def read_version(self, layer: str, name: str, built_at: dt.datetime) -> DataFrame:
+        """The table as it was built at that time. A removed version is refused."""
+        found = self.versions(layer, name).where((F.col("built_at") == local_timestamp(built_at)) & F.col("readable")).collect()
+        if not found:
+            raise RemovedVersionError(f"no version of {layer}.{name} from {built_at} can be read")
+        return self.spark.read.parquet(found[-1]["path"])
+
     # writes ------------------------------------------------------------
     def _new_version_path(self, layer: str, name: str) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{self.root}/{layer}/{name}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
     def write_aside(self, df: DataFrame, layer: str, name: str) -> str:
-        """Write ``df`` to a new version folder without touching the published table."""
+        """Write ``df`` to a new version folder without touching the published table. A failed write leaves no files."""
         path = self._new_version_path(layer, name)
-        df.write.mode("errorifexists").parquet(path)
+        self._made.add(path)
+        try:
+            df.write.mode("errorifexists").parquet(path)
+        except Exception:
+            self._delete(path)
+            raise
         return path
 
-    def publish(self, layer: str, name: str, path: str) -> None:
-        """Point the table at a fully written version folder."""
+    def _delete(self, path: str) -> bool:
+        """Delete a version folder that this object made; others stay."""
+        if path not in self._made:
+            return False
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        self._made.remove(path)
+        return True
+
+    def _point(self, layer: str, name: str, path: str) -> None:
         self.ensure_namespaces([layer])
         table = self.qualified(layer, name)
         if self.exists(layer, name):
@@ -76,16 +148,22 @@ class Warehouse:
         else:
             self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
 
-    def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def publish(self, paths: Mapping[tuple[str, str], str], at: dt.datetime | None = None) -> None:
+        """Point tables at fully written version folders, in one step."""
+        self.record("published", [(*key, path) for key, path in paths.items()], at)
+        for key, path in paths.items():
+            self._point(*key, path)
+
+    def replace(self, df: DataFrame, layer: str, name: str, at: dt.datetime | None = None) -> DataFrame:
         """Rebuild one table from ``df``; the previous version stays until the new one is complete."""
-        self.publish(layer, name, self.write_aside(df, layer, name))
+        self.publish({(layer, name): self.write_aside(df, layer, name)}, at)
         return self.table(layer, name)
 
     def replace_all(self, frames: Mapping[tuple[str, str], DataFrame]) -> dict[tuple[str, str], DataFrame]:
         """Rebuild several tables all or nothing: every version is written before any is published.
 
         The writes are independent Spark jobs submitted side by side; if any
-        fails, none of the tables is moved and the error is raised.
+        fails, none of the tables is moved, what was written goes and the error is raised.
         """
         keys = list(frames)
         with ThreadPoolExecutor(max_workers=max(1, min(8, len(keys)))) as pool:
@@ -93,10 +171,11 @@ class Warehouse:
             wait(futures.values())
         errors = [f.exception() for f in futures.values() if f.exception() is not None]
         if errors:
+            for future in futures.values():
+                if future.exception() is None:
+                    self._delete(future.result())
             raise errors[0]
-        written = {key: futures[key].result() for key in keys}
-        for (layer, name), path in written.items():
-            self.publish(layer, name, path)
+        self.publish({key: futures[key].result() for key in keys})
         return {key: self.table(*key) for key in frames}
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
@@ -106,3 +185,16 @@ class Warehouse:
             return
         columns = self.table(layer, name).columns
         df.select(*columns).write.mode("append").insertInto(self.qualified(layer, name))
+        self.spark.sql(f"REFRESH TABLE {self.qualified(layer, name)}")  # the rows may come from another session
+
+    def remove_expired(self, layer: str, name: str, now: dt.datetime | None = None, retention: dt.timedelta = RETENTION) -> list[str]:
+        """Remove the versions of a table that were replaced longer ago than ``retention``; the current one always stays.
+
+        From then on they can't be read. Files are deleted only where this object wrote them; the
+        folders of versions from earlier sessions are returned, for whoever owns the storage to delete.
+        """
+        since = local_timestamp((now or dt.datetime.now()) - retention)
+        expired = [r["path"] for r in self.versions(layer, name).where(F.col("readable") & (F.col("replaced_at") < since)).collect()]
+        if expired:
+            self.record("removed", [(layer, name, path) for path in expired], now)
+        return [path for path in expired if not self._delete(path)]

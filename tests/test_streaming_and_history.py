@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopline.operators.history import PurgedStateError, Snapshot
 from shopline.plans.pipeline import new_warehouse
-from shopline.streaming.order_feed import OrderAuditJob, appended_rows, pending_preview
+from shopline.streaming.order_feed import OrderAuditJob, appended_rows, appended_with_version, pending_preview
 from shopline.tables import raw_schema
 
 OPENED = dt.datetime(2026, 4, 1, 12, 0)
@@ -88,7 +88,7 @@ def test_replayed_batch_overwrites_its_partition(spark):
     wh, job = seeded(spark)
     job.run_once()
     first_batch = spark.read.parquet(job.audit_dir).where(F.col("batch_id") == 0).count()
-    source = appended_rows(wh.table("raw", "orders_raw"), OPENED)
+    source = appended_with_version(wh.table("raw", "orders_raw"), OPENED)
     job._write_batch(source, 0)
     assert job.audit_table().count() == first_batch == 3
 
