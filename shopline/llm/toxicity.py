@@ -276,9 +276,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Network:
     wanted = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").distinct()
     draw = F.xxhash64("doc_id")
     start = F.pmod(draw, F.greatest(F.length("text") - TRAIN_CHARS, F.lit(0)) + 1) + 1
-    texts = documents.where("text is not null").select("doc_id", F.substr("text", start.cast("int"), F.lit(TRAIN_CHARS)).alias("text"))
-    both = texts.join(wanted, "doc_id").select("text", "toxic", draw.alias("draw"))
-    picked = [both.where(which).orderBy("draw", "text").limit(TRAIN_TEXTS) for which in ("toxic = 1", "toxic = 0")]
+    texts = documents.where("text is not null").select("doc_id", F.substr("text", start.cast("int"), F.lit(TRAIN_CHARS)).alias("text"), draw.alias("draw"))
+    # the sample is drawn by ids, so that only its texts leave their place
+    known = texts.select("doc_id", "draw").distinct().join(wanted, "doc_id")
+    drawn = [known.where(which).orderBy("draw", "doc_id").limit(TRAIN_TEXTS) for which in ("toxic = 1", "toxic = 0")]
+    both = texts.join(F.broadcast(drawn[0].unionByName(drawn[1]).drop("draw")), "doc_id")
+    picked = [both.where(which).orderBy("draw", "text").limit(TRAIN_TEXTS).select("text", "toxic") for which in ("toxic = 1", "toxic = 0")]
     rows = picked[0].unionByName(picked[1]).toArrow()
     return train_network(rows["text"], rows["toxic"].to_numpy() == 1)
 
