@@ -40,7 +40,7 @@ EMAIL_PATTERN = r"^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}\z"
 
 # A word starts after any character that is not a letter, digit, combining
 # mark or apostrophe: 'jean-luc' -> 'Jean-Luc', "d'arvel" -> "D'arvel".
-_WORD_BREAK = r"(?<=[^\p{L}\p{N}\p{M}'])"
+WORD_BREAK = r"(?<=[^\p{L}\p{N}\p{M}'])"
 
 MONEY = "decimal(10,2)"
 QUANTITY = "decimal(38,0)"
@@ -64,7 +64,7 @@ def clean_text(c: Column | str) -> Column:
 
 def title_case(c: Column | str) -> Column:
     """Upper-case the first letter of every word and lower-case the rest."""
-    words = F.split(F.lower(_col(c)), _WORD_BREAK)
+    words = F.split(F.lower(_col(c)), WORD_BREAK)
     capitalised = F.transform(
         words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 30))
     )

@@ -151,6 +151,11 @@ def quality_summary(order_issues: DataFrame, customer_issues: DataFrame) -> Data
     )
 
 
+def issue_counts(inputs: Mapping[str, DataFrame]) -> DataFrame:
+    """``issue_type`` and ``issues`` for every rule, clean ones included."""
+    return _stack([r.apply(inputs).agg(F.count(F.lit(1)).alias("issues")).select(F.lit(r.issue_type).alias("issue_type"), "issues") for r in RULES.values()])
+
+
 def quality_issue_lineage(order_issues: DataFrame, orders_raw: DataFrame, clean_key: Column) -> DataFrame:
     """Every raw version of each order with an issue, marking the version staging kept.
 

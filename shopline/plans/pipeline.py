@@ -14,8 +14,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopline.operators import staging
-from shopline.plans.models import RetailModels
+from shopline.operators import quality, staging
+from shopline.operators.staging_views import publish_staging_views
+from shopline.plans.models import QUALITY_INPUTS, RetailModels
 from shopline.plans.reports import models as raw_models
 from shopline.session import new_work_folder, shared_folder
 from shopline.tables import RAW_TABLES
@@ -44,10 +45,25 @@ def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse stored in a folder, as earlier sessions left it; a new one if the folder has none.
 
-    Its catalog namespaces start with the folder's name.
+    Its catalog namespaces start with the folder's name. If it has raw tables, the staging models are published over them.
     """
     name = re.sub(r"[^0-9a-z]+", "_", folder.rstrip("/").rsplit("/", 1)[-1].lower())
-    return Warehouse.open(spark, folder, prefix=f"{name}_")
+    warehouse = Warehouse.open(spark, folder, prefix=f"{name}_")
+    if all(warehouse.exists("raw", table) for table in staging.KEY_OF):
+        publish_staging(warehouse)
+    return warehouse
+
+
+def publish_staging(warehouse: Warehouse) -> None:
+    """Publish the staging models as views in the warehouse's staging namespace. They follow every later load."""
+    warehouse.ensure_namespaces(["staging"])
+    publish_staging_views(warehouse.spark, warehouse.namespace("staging"), {t: warehouse.qualified("raw", t) for t in staging.KEY_OF})
+
+
+def stored_issue_counts(warehouse: Warehouse) -> DataFrame:
+    """Issues per quality rule, over the published staging models and the marts as last built."""
+    inputs = {name: warehouse.table("staging" if name.startswith("stg_") else "marts", name) for name in QUALITY_INPUTS}
+    return quality.issue_counts(inputs)
 
 
 def raw_tables_of(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopline.functions import clean_text
 from shopline.operators import events, kpis, quality, staging, usage
+from shopline.operators.staging_views import publish_staging_views
 from shopline.plans.models import RetailModels
 from shopline.tables import RawTables
 
@@ -72,11 +73,9 @@ def raw_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staging_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the staging models by name and count the rows of each."""
-    m = models(spark, source_dir)
-    staged = m.staging_models()
-    staging.publish_views(spark, staged)
-    return staging.row_counts({name: spark.table(name) for name in staged}, "model_name")
+    """Publish the staging models by name and count the rows of each. The models follow later changes of the raw tables."""
+    views = publish_staging_views(spark, "staging", {t: f"parquet.`{source_dir}/{t}.parquet`" for t in staging.KEY_OF})
+    return staging.row_counts({name: spark.table(view) for name, view in views.items()}, "model_name")
 
 
 # marts, read without storing ---------------------------------------------
