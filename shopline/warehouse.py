@@ -118,12 +118,12 @@ class Warehouse:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{self.root}/{layer}/{name}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def write_aside(self, df: DataFrame, layer: str, name: str) -> str:
+    def write_aside(self, df: DataFrame, layer: str, name: str, partition_by: str | None = None) -> str:
         """Write ``df`` to a new version folder without touching the published table. A failed write leaves no files."""
         path = self._new_version_path(layer, name)
         self._made.add(path)
         try:
-            df.write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
         except Exception:
             self._delete(path)
             raise
@@ -142,11 +142,17 @@ class Warehouse:
     def _point(self, layer: str, name: str, path: str) -> None:
         self.ensure_namespaces([layer])
         table = self.qualified(layer, name)
-        if self.exists(layer, name):
+        if self.exists(layer, name) and not self._partitioned(table):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {table}")
-        else:
-            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+            return
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # of a partitioned table the catalog keeps each partition's folder; files stay
+        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        if self._partitioned(table):
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+    def _partitioned(self, table: str) -> bool:
+        return any(column.isPartition for column in self.spark.catalog.listColumns(table))
 
     def publish(self, paths: Mapping[tuple[str, str], str], at: dt.datetime | None = None) -> None:
         """Point tables at fully written version folders, in one step."""
@@ -159,7 +165,7 @@ class Warehouse:
         self.publish({(layer, name): self.write_aside(df, layer, name)}, at)
         return self.table(layer, name)
 
-    def replace_all(self, frames: Mapping[tuple[str, str], DataFrame]) -> dict[tuple[str, str], DataFrame]:
+    def replace_all(self, frames: Mapping[tuple[str, str], DataFrame], partition_by: str | None = None) -> dict[tuple[str, str], DataFrame]:
         """Rebuild several tables all or nothing: every version is written before any is published.
 
         The writes are independent Spark jobs submitted side by side; if any
@@ -167,7 +173,7 @@ class Warehouse:
         """
         keys = list(frames)
         with ThreadPoolExecutor(max_workers=max(1, min(8, len(keys)))) as pool:
-            futures = {key: pool.submit(self.write_aside, frames[key], *key) for key in keys}
+            futures = {key: pool.submit(self.write_aside, frames[key], *key, partition_by) for key in keys}
             wait(futures.values())
         errors = [f.exception() for f in futures.values() if f.exception() is not None]
         if errors:
@@ -187,6 +193,15 @@ class Warehouse:
         df.select(*columns).write.mode("append").insertInto(self.qualified(layer, name))
         self.spark.sql(f"REFRESH TABLE {self.qualified(layer, name)}")  # the rows may come from another session
 
+    def replace_partitions(self, df: DataFrame, layer: str, name: str) -> None:
+        """Replace those partitions of a partitioned table that ``df`` has rows for; the files of all others stay as they are."""
+        table = self.qualified(layer, name)
+        partition = [column.name for column in self.spark.catalog.listColumns(table) if column.isPartition]
+        writer = df.select(*self.table(layer, name).columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition).parquet(self.location(layer, name))
+        self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {table}")
+
     def remove_expired(self, layer: str, name: str, now: dt.datetime | None = None, retention: dt.timedelta = RETENTION) -> list[str]:
         """Remove the versions of a table that were replaced longer ago than ``retention``; the current one always stays.
 
