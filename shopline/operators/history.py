@@ -136,13 +136,17 @@ class Snapshot:
         record = self.base().sparkSession.createDataFrame(
             [(int(last), _time(now))], "operation_id bigint, purged_at timestamp_ntz"
         )
+        purges = (self.layer, self.name + PURGES_SUFFIX)
+        if self.wh.exists(*purges):
+            record = self.wh.table(*purges).unionByName(record)
+        # In one step with the record, so that no state past retention is ever read from a table that was purged.
         self.wh.replace_all(
             {
                 (self.layer, self.name): new_base,
                 (self.layer, self.name + DELETIONS_SUFFIX): kept,
+                purges: record,
             }
         )
-        self.wh.append(record, self.layer, self.name + PURGES_SUFFIX)
         return purged_rows
 
     def stored(self) -> DataFrame:

@@ -10,6 +10,7 @@ from shopline.operators.history import PurgedStateError, Snapshot
 from shopline.plans.pipeline import new_warehouse
 from shopline.streaming.order_feed import OrderAuditJob, appended_rows, appended_with_version, pending_preview
 from shopline.tables import raw_schema
+from shopline.warehouse import Warehouse
 
 OPENED = dt.datetime(2026, 4, 1, 12, 0)
 OLD = dt.datetime(2026, 4, 1, 1, 0)
@@ -117,6 +118,28 @@ def test_delete_read_before_and_restore(spark):
         snap.read_before(1)
 
 
+def test_a_purge_lost_on_the_way_is_whole_or_not_there(spark, monkeypatch):
+    snap, _ = snapshot_of(spark)
+    deleted_at = dt.datetime(2026, 4, 9, 9, 0)
+    snap.delete_where(F.col("status") == "cancelled", 1, deleted_at)
+
+    def lost(*_):
+        raise RuntimeError("lost")
+
+    for step, purged in (("record", False), ("_point", True)):  # before and after the step that counts
+        with monkeypatch.context() as patch:
+            patch.setattr(Warehouse, step, lost)
+            with pytest.raises(RuntimeError, match="lost"):
+                snap.purge_expired(now=deleted_at + dt.timedelta(days=2))
+        later = Snapshot(Warehouse.open(spark, snap.wh.root, f"{snap.wh.prefix}{step.strip('_')}_"), snap.layer, snap.name, snap.key)
+        assert later.current().count() == 2
+        if purged:
+            with pytest.raises(PurgedStateError):
+                later.read_before(1)
+        else:
+            assert later.read_before(1).count() == 4
+
+
 def test_lines_of_orders_equals_staging_everything(spark, data_dir):
     from shopline.operators.staging import stg_order_items
     from shopline.streaming.order_feed import lines_of_orders
