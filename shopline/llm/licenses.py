@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.8
-#: Bands of one hash each. A window with 0.8 of a template's shingles, and as many of its own, misses all 16 with a probability below 0.0001.
+#: Bands of one hash each. A window of twice the template's length that has 0.8 of its shingles misses all 16 with a probability of about 0.0007.
 BANDS = 16
 #: The scan looks for all shingles of the templates in one expression; more templates take several scans.
 TEMPLATES_AT_ONCE = 200
