@@ -41,18 +41,19 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> U64(32)) * U64(buckets)) >> U64(32)
 
 
-def ask_counts(shards: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], buckets: int, key_bytes: int = 8) -> DataFrame:
+def ask_counts(shards: DataFrame, keys_of: Callable[..., tuple[np.ndarray, np.ndarray]], buckets: int, key_bytes: int = 8,
+               known: DataFrame | None = None) -> DataFrame:
     """The corpus's sums for the features of each shard.
 
     ``keys_of`` gives a shard's different feature hashes, sorted, and the number
     each adds to the corpus's sum (0 to ask only). Features are told apart by
-    the first ``key_bytes`` bytes of their hashes. Next to the packed answers
+    the first ``key_bytes`` bytes of their hashes. What to ask may depend on earlier answers: with
+    ``known``, ``keys_of`` also gets the shard's rows of it. Next to the packed answers
     (see ``answers``) stand the bucket's number of features with a sum over 0,
     of those with 1 and 2, and the sum of all.
     """
 
-    def ask(table: pa.Table) -> pa.Table:
-        keys, adds = keys_of(table)
+    def ask(table: pa.Table, keys: np.ndarray, adds: np.ndarray) -> pa.Table:
         own = bucket_of(keys, buckets)
         starts = groups(own)
         stops = np.append(starts[1:], len(own))
@@ -82,7 +83,12 @@ def ask_counts(shards: DataFrame, keys_of: Callable[[pa.Table], tuple[np.ndarray
             **{name: pa.array([x * f for f in first], pa.int64()) for name, x in zip(("keys_seen", "keys_once", "keys_twice", "total"), stats)},
         })
 
-    asks = shards.groupBy("shard").applyInArrow(ask, "shard long, bucket long, keys binary, adds binary")
+    asked = "shard long, bucket long, keys binary, adds binary"
+    by_shard = shards.groupBy("shard")
+    if known is None:
+        asks = by_shard.applyInArrow(lambda table: ask(table, *keys_of(table)), asked)
+    else:
+        asks = by_shard.cogroup(known.groupBy("shard")).applyInArrow(lambda table, earlier: ask(table, *keys_of(table, earlier)), asked)
     return asks.groupBy("bucket").applyInArrow(answer, ANSWER)
 
 
