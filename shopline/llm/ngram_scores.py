@@ -66,25 +66,30 @@ class _Tokens:
 
     def counts(self) -> tuple[np.ndarray, np.ndarray]:
         """The different words and pairs, sorted, and how often the shard's training texts have them."""
-        parts = [self._counts(keys, slice(None)) for keys in (self.word, self.pair)]
+        parts = [_counts(keys, self.train) for keys in (self.word, self.pair)]
         return np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts])
 
-    def _counts(self, keys: np.ndarray, asked) -> tuple[np.ndarray, np.ndarray]:
-        keys, train = keys[asked], self.train[asked]
-        order = np.argsort(keys)
-        first = groups(keys[order])
-        return keys[order][first], np.add.reduceat(train[order].astype(np.int64), first) if len(first) else first
-
     def known(self, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """How often all training texts have each token's word, and its pair."""
         found = answers(replies).astype(np.float64)
-        words_, pairs = np.unique(self.word), np.unique(self.pair)
-        return found[np.searchsorted(words_, self.word)], found[len(words_) + np.searchsorted(pairs, self.pair)]
+        word = _places(self.word)
+        return found[word], found[word.max(initial=-1) + 1 :][_places(self.pair)]
+
+
+def _places(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the different keys in their order."""
+    order = np.argsort(keys)
+    first = groups(keys[order])
+    places = np.empty(len(keys), dtype=np.int64)
+    places[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+    return places
+
 
-    def arcs_of_pairs(self, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which tokens are read in a state of two words, and the different triples of these with the shard's counts."""
-        asked = _before(pair, self.cuts, 0) >= PAIR_STATE
-        return asked, *self._counts(self.triples(), asked)
+def _counts(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, sorted, and how many training tokens have each."""
+    order = np.argsort(keys)
+    first = groups(keys[order])
+    return keys[order][first], np.add.reduceat(train[order].astype(np.int64), first) if len(first) else first
 
 
 def _path(levels: list[tuple[np.ndarray, np.ndarray, float]], alone: np.ndarray) -> np.ndarray:
@@ -131,7 +136,8 @@ def score_texts(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFra
 
     def ask_triples(table: pa.Table, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         tokens = _Tokens(table)
-        return tokens.arcs_of_pairs(tokens.known(replies)[1])[1:]
+        asked = _before(tokens.known(replies)[1], tokens.cuts, 0) >= PAIR_STATE
+        return _counts(tokens.triples()[asked], tokens.train[asked])
 
     # the answers for triples have the bucket numbers after those for words and pairs
     triples = ask_counts(shards, ask_triples, buckets, _KEY_BYTES, known=short)
@@ -144,14 +150,15 @@ def score_texts(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFra
         n, kinds, once, twice = (first[name] or 0 for name in ("total", "keys_seen", "keys_once", "keys_twice"))
         of_triples = pc.greater_equal(replies["bucket"], buckets)
         word, pair = tokens.known(replies.filter(pc.invert(of_triples)))
-        asked, keys, _ = tokens.arcs_of_pairs(pair)
-        triple = np.zeros(len(word))
-        triple[asked] = answers(replies.filter(of_triples))[np.searchsorted(keys, tokens.triples()[asked])]
+        two_words = _before(pair, tokens.cuts, 0)
+        two_words[two_words < PAIR_STATE] = 0
+        triple, asked = np.zeros(len(word)), two_words > 0
+        triple[asked] = answers(replies.filter(of_triples))[_places(tokens.triples()[asked])]
         cut = min(max(once / max(once + 2 * twice, 1), 0.01), 0.99)  # taken off each count for the unknown words
         alone = np.where(word > 0, word - cut, cut * kinds) / n if n else np.ones(len(word))
         ends = word[tokens.cuts[1:] - 1]
         levels = [(_before(word, tokens.cuts, ends), pair, FAILURE_WEIGHTS[0]),
-                  (np.where(asked, _before(pair, tokens.cuts, 0), 0), triple, FAILURE_WEIGHTS[1])]
+                  (two_words, triple, FAILURE_WEIGHTS[1])]
         add = lambda x: np.add.reduceat(x, tokens.cuts[:-1])
         return pa.table({
             "doc_id": table["doc_id"], "train": table["train"],
