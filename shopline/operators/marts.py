@@ -4,8 +4,7 @@ Line totals are aggregated per order before the order fact joins them, so the
 join sees one row per order on each side. Joins are left equi-joins that leave
 the physical choice to adaptive execution: the product catalog, of fixed size,
 is broadcast once its measured size is under the threshold. A customer holding a
-large share of orders is split by the skew-join rule if the customers come from
-a stored table, but not if the same plan still deduplicates them.
+large share of orders is split over several tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopline.functions import AMOUNT, QUANTITY, net_amount
+from shopline.operators.joins import join_parents
 
 CUSTOMER_COLUMNS = (
     "customer_id",
@@ -94,7 +94,7 @@ def order_amounts(stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFram
 def fact_orders(stg_orders: DataFrame, stg_order_items: DataFrame, customers: DataFrame) -> DataFrame:
     """The order amounts with the segment of each order's customer."""
     segments = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "customer_segment")
-    return order_amounts(stg_orders, stg_order_items).join(segments, "customer_id", "left").select(
+    return join_parents(order_amounts(stg_orders, stg_order_items), segments, "customer_id", "left").select(
         "order_id",
         "customer_id",
         "order_date",

@@ -15,6 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopline.operators.joins import join_parents
+
+
 @dataclass(frozen=True)
 class Rule:
     """One quality rule: what it checks, how it reports, and how severe it is."""
@@ -33,13 +36,8 @@ class Rule:
         if self.parent is not None:
             # Distinct parent keys: a partial aggregate shrinks a hot key to one
             # row per map task before the anti join shuffles it.
-            parents = (
-                inputs[self.parent]
-                .select(F.col(self.link).alias("_parent"))
-                .where(F.col("_parent").isNotNull())
-                .distinct()
-            )
-            bad = rows.join(parents, rows[self.link] == parents["_parent"], "left_anti")
+            parents = inputs[self.parent].select(self.link).where(F.col(self.link).isNotNull()).distinct()
+            bad = join_parents(rows, parents, self.link, "left_anti")
         else:
             bad = rows.where(F.coalesce(F.expr(self.predicate), F.lit(False)))
         return bad.select(

@@ -3,9 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from shopline.operators import events, marts, staging
+from shopline.operators import events, marts, quality, staging
 from shopline.tables import raw_schema
 
 T0 = dt.datetime(2026, 1, 1)
@@ -36,3 +37,35 @@ def test_hot_customer_profile_counts_every_event(spark):
     got = {r["customer_id"]: r for r in behavior.collect()}
     assert (got["C0"]["total_events"], got["C0"]["product_views"], got["C0"]["sessions"]) == (3000, 3000, 300)
     assert sum(r["purchase_events"] for r in got.values()) == 6000
+
+
+@pytest.fixture()
+def small_partitions(spark):
+    """Partitions of a few kilobytes count as large, and no side of a join is small enough to broadcast."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_orders_of_a_hot_customer_are_split_over_tasks(spark, small_partitions):
+    customers = staging.stg_customers(spark.createDataFrame(
+        [(f"C{i}", "a", "b", "a@b.co", "x", "FR", f"S{i % 3}", None, None, T0, "c.csv") for i in range(500)], raw_schema("customers_raw")))
+    ids = [("C0" if i % 2 else None if i == 0 else f"C{i % 600}") for i in range(8000)]
+    orders = staging.stg_orders(spark.createDataFrame(
+        [(f"O{i}", c, "2026-01-01", "shipped", "card", "x", "0", T0, "o.csv") for i, c in enumerate(ids)], raw_schema("orders_raw")).repartition(16))
+    lines = staging.stg_order_items(spark.createDataFrame([("I1", "O1", "P1", "2", "3.50", T0, "i.csv")], raw_schema("order_items_raw")))
+
+    facts = marts.fact_orders(orders, lines, customers)
+    segments = {r["order_id"]: r["customer_segment"] for r in facts.collect()}
+    assert segments == {f"O{i}": f"S{int(c[1:]) % 3}" if c and int(c[1:]) < 500 else None for i, c in enumerate(ids)}
+    assert "skew=true" in facts._jdf.queryExecution().executedPlan().toString()
+
+    missing = quality.ORDER_RULES[0].apply({"stg_orders": orders, "dim_customers": customers})
+    assert {r["order_id"] for r in missing.collect()} == {f"O{i}" for i, c in enumerate(ids) if not c or int(c[1:]) >= 500}
+    assert "skew=true" in missing._jdf.queryExecution().executedPlan().toString()
