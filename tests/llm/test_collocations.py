@@ -54,6 +54,12 @@ def test_phrases_match_brute_force(spark, max_words, top, shard_bytes):
     assert sorted(tuple(r) for r in found.collect()) == brute_force(rows, max_words, 10, top)
 
 
+def test_words_that_are_names_of_languages_are_counted_in_their_own(spark):
+    rows = [(1, "und der " * 20, "de"), (2, "de la " * 30, None), (3, "en el " * 25, "es"), (4, "es no " * 40, "en")]
+    found = collocations(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(tuple(r) for r in found.collect()) == brute_force(rows, 3, 10, 2000)
+
+
 def test_no_documents_have_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
 
