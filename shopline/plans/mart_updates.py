@@ -23,8 +23,10 @@ from shopline.warehouse import Warehouse
 
 MART_KEYS = {"dim_customers": "customer_id", "dim_products": "product_id", "fact_order_items": "order_item_id", "fact_orders": "order_id"}
 RANGE = "key_range"
-#: Keys that differ in so many last characters only share a partition: up to a million numbered ones.
-RANGE_CHARS = 6
+#: Keys that differ in so many last characters only share a partition: a thousand numbered ones, ten thousand and so on.
+RANGE_CHARS = (3, 4, 5, 6, 8, 12, 16, 24, 32)
+#: A mart has about so many partitions at most when it is built, as each costs time however few rows it has.
+MAX_RANGES = 1000
 
 
 def _range_of(key: str, chars: int) -> Column:
@@ -36,9 +38,20 @@ def _raw(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {table: warehouse.table("raw", table) for table in staging.KEY_OF}
 
 
-def build_updatable_marts(warehouse: Warehouse, through: dt.datetime | str | None = None, range_chars: int = RANGE_CHARS) -> None:
-    """Build the four marts from the raw rows loaded until ``through`` (all, if not given), so that ``MartUpdate`` can carry on from there."""
+def fitting_range_chars(raw: dict[str, DataFrame]) -> int:
+    """The smallest of ``RANGE_CHARS`` that leaves no table with more than ``MAX_RANGES`` ranges of keys."""
+    keys = reduce(DataFrame.unionByName, (rows.select(F.lit(table).alias("table"), clean_text(staging.KEY_OF[table]).alias("key")) for table, rows in raw.items()))
+    counts = keys.groupBy("table").agg(*(F.approx_count_distinct(_range_of("key", chars)).alias(str(chars)) for chars in RANGE_CHARS)).collect()
+    return next((chars for chars in RANGE_CHARS if all(row[str(chars)] <= MAX_RANGES for row in counts)), RANGE_CHARS[-1])
+
+
+def build_updatable_marts(warehouse: Warehouse, through: dt.datetime | str | None = None, range_chars: int | None = None) -> None:
+    """Build the four marts from the raw rows loaded until ``through`` (all, if not given), so that ``MartUpdate`` can carry on from there.
+
+    Keys that differ in their last ``range_chars`` characters only share a partition; if not given, the number follows the size of the tables.
+    """
     raw = _raw(warehouse)
+    range_chars = fitting_range_chars(raw) if range_chars is None else range_chars
     if through is None:
         through = _last_load(raw)
     models = RetailModels({table: rows.where(F.col("loaded_at") <= local_timestamp(through)) for table, rows in raw.items()})
@@ -105,7 +118,7 @@ class MartUpdate:
             stored = self.warehouse.table("marts", name)
             beside = _among(_among(stored, F.col(RANGE), changes.select(RANGE)), F.col(key), changes.select(key), "left_anti")
             merged = self._stored(changes.select(*stored.columns).unionByName(beside.select(*stored.columns)), f"{name}-partitions")
-            self.warehouse.replace_partitions(merged.repartition(RANGE), "marts", name)
+            self.warehouse.replace_partitions(merged, "marts", name)
         return name, added, changed, total - changed
 
     def run(self) -> DataFrame:

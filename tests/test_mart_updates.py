@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopline.operators import staging
+from shopline.plans import mart_updates
 from shopline.plans.mart_updates import MART_KEYS, MartUpdate, build_updatable_marts
 from shopline.plans.models import RetailModels
 from shopline.plans.pipeline import new_warehouse
@@ -68,3 +69,18 @@ def test_partitions_without_changes_keep_their_files(spark, data_dir):
     kept = files["fact_orders"] & files_of(wh, "fact_orders")
     assert len(kept) > 10 and len({os.path.dirname(f) for f in files["fact_orders"] - kept}) == 1
     assert all(files_of(wh, name) == files[name] for name in ("dim_customers", "dim_products", "fact_order_items"))
+
+
+def test_partitions_are_few_and_written_by_one_task_each(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(mart_updates, "MAX_RANGES", 12)
+    monkeypatch.setattr(mart_updates, "RANGE_CHARS", (1, 2, 3))
+    wh = new_warehouse(spark, "test")
+    wh.replace_all({("raw", t): spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet") for t in staging.KEY_OF})
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small tables in several tasks, as large ones are
+    try:
+        build_updatable_marts(wh, THROUGH)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for name in MART_KEYS:
+        ranges = wh.table("marts", name).select("key_range").distinct().count()
+        assert ranges <= 12 and len(files_of(wh, name)) == ranges
